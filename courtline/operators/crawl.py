@@ -43,30 +43,37 @@ LINK_SCHEMA = pa.schema(
 LINK_DDL = "kind string, page_key string, pos int, href string, in_filter boolean, in_schedule boolean, in_nav boolean"
 
 
-def _links_task(batches):
-    for batch in batches:
-        out = {name: [] for name in LINK_SCHEMA.names}
-        kinds = batch.column("kind").to_pylist()
-        keys = batch.column("page_key").to_pylist()
-        pages = batch.column("html").to_pylist()
-        for kind, key, page in zip(kinds, keys, pages):
-            root = H.parse(page)
-            scopes = H.link_scopes(root)
-            for pos, a in enumerate(H.links(root)):
-                ident = id(a)
-                out["kind"].append(kind)
-                out["page_key"].append(key)
-                out["pos"].append(pos)
-                out["href"].append(a.attrs["href"])
-                out["in_filter"].append(ident in scopes.filter)
-                out["in_schedule"].append(ident in scopes.schedule)
-                out["in_nav"].append(ident in scopes.nav)
-        yield pa.RecordBatch.from_pydict(out, schema=LINK_SCHEMA)
-
-
-def page_links(pages: DataFrame) -> DataFrame:
-    """Every ``a`` with an ``href`` of every page, in document order, repeats kept."""
-    return pages.select("kind", "page_key", "html").mapInArrow(_links_task, LINK_DDL)
+def _links_task(carry: tuple[str, ...]):
+    schema = pa.schema([*LINK_SCHEMA, *[(c, pa.int64()) for c in carry]])
+
+    def run(batches):
+        for batch in batches:
+            out = {name: [] for name in schema.names}
+            cols = [batch.column(c).to_pylist() for c in ("kind", "page_key", "html", *carry)]
+            for kind, key, page, *extra in zip(*cols):
+                root = H.parse(page)
+                scopes = H.link_scopes(root)
+                for pos, a in enumerate(H.links(root)):
+                    ident = id(a)
+                    out["kind"].append(kind)
+                    out["page_key"].append(key)
+                    out["pos"].append(pos)
+                    out["href"].append(a.attrs["href"])
+                    out["in_filter"].append(ident in scopes.filter)
+                    out["in_schedule"].append(ident in scopes.schedule)
+                    out["in_nav"].append(ident in scopes.nav)
+                    for c, v in zip(carry, extra):
+                        out[c].append(v)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+    return run
+
+
+def page_links(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every ``a`` with an ``href`` of every page, in document order, repeats
+    kept.  ``carry`` names bigint columns of the page copied onto its links."""
+    ddl = LINK_DDL + "".join(f", {c} bigint" for c in carry)
+    return pages.select("kind", "page_key", "html", *carry).mapInArrow(_links_task(tuple(carry)), ddl)
 
 
 def _key_of(url_col: str) -> str:
@@ -84,26 +91,35 @@ def first_link_per_key(links: DataFrame, host: str) -> DataFrame:
     )
 
 
-def schedule_frontier(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Schedule pages linked from the season filter of stored index pages and
-    not stored yet.  ``pages`` are stored pages, ``stored`` their keys."""
-    links = page_links(pages.where("kind = 'index'")).where("in_filter")
-    found = first_link_per_key(links, SCHEDULE_HOST)
+def schedule_targets(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """Schedule pages linked from the season filter of stored index pages, not
+    stored yet.  ``links`` are links of stored pages, ``stored`` their keys."""
+    found = first_link_per_key(links.where("kind = 'index' AND in_filter"), SCHEDULE_HOST)
     held = stored.where("kind = 'schedule'").select("page_key")
     return found.join(held, "page_key", "left_anti")
 
 
-def box_score_frontier(pages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Box scores linked from the schedule block of stored schedule pages and
-    not stored yet."""
-    links = page_links(pages.where("kind = 'schedule'")).where(
-        "in_schedule AND instr(href, 'boxscore') > 0 AND instr(href, '.html') > 0"
+def box_score_targets(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """Box scores linked from the schedule block of stored schedule pages, not
+    stored yet."""
+    found = first_link_per_key(
+        links.where("kind = 'schedule' AND in_schedule AND instr(href, 'boxscore') > 0 AND instr(href, '.html') > 0"),
+        SCORE_HOST,
     )
-    found = first_link_per_key(links, SCORE_HOST)
     held = stored.where("kind = 'score'").select("page_key")
     return found.join(held, "page_key", "left_anti")
 
 
+def schedule_frontier(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """``pages`` are stored pages; only index pages are parsed."""
+    return schedule_targets(page_links(pages.where("kind = 'index'")), stored)
+
+
+def box_score_frontier(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """``pages`` are stored pages; only schedule pages are parsed."""
+    return box_score_targets(page_links(pages.where("kind = 'schedule'")), stored)
+
+
 def leagues(store: DataFrame) -> DataFrame:
     """Distinct league codes named by index or schedule URLs of the store."""
     path = "try_parse_url(url, 'PATH')"
@@ -114,13 +130,13 @@ def leagues(store: DataFrame) -> DataFrame:
     )
 
 
-def season_seed_urls(store: DataFrame, stored: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
+def seeds_for(league_codes: DataFrame, stored: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
     """One season-index seed per league and season, flagged when stored.
 
     Seasons come from the fixed range; each league row is expanded with
     ``explode(sequence(...))``, so no cross join is needed.
     """
-    seeds = leagues(store).selectExpr("league", f"explode(sequence({first}, {last})) AS season").selectExpr(
+    seeds = league_codes.selectExpr("league", f"explode(sequence({first}, {last})) AS season").selectExpr(
         "league",
         "season",
         "concat(league, '_', CAST(season AS STRING), '_games.html') AS page_key",
@@ -131,15 +147,25 @@ def season_seed_urls(store: DataFrame, stored: DataFrame, first: int = FIRST_SEA
     )
 
 
-def crawl_frontier(store: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
+def season_seed_urls(store: DataFrame, stored: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
+    return seeds_for(leagues(store), stored, first, last)
+
+
+def frontier(league_codes: DataFrame, stored: DataFrame, links: DataFrame) -> DataFrame:
     """Every page the next crawl must fetch, with its depth in the walk."""
-    seeds = season_seed_urls(store, stored).where("NOT stored").selectExpr(
+    seeds = seeds_for(league_codes, stored).where("NOT stored").selectExpr(
         "'index' AS kind", "page_key", "url", "0 AS depth"
     )
-    schedules = schedule_frontier(pages, stored).selectExpr("'schedule' AS kind", "page_key", "url", "1 AS depth")
-    scores = box_score_frontier(pages, stored).selectExpr("'score' AS kind", "page_key", "url", "2 AS depth")
+    schedules = schedule_targets(links, stored).selectExpr("'schedule' AS kind", "page_key", "url", "1 AS depth")
+    scores = box_score_targets(links, stored).selectExpr("'score' AS kind", "page_key", "url", "2 AS depth")
     return seeds.unionByName(schedules).unionByName(scores)
 
 
+def crawl_frontier(store: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The frontier of a store: ``pages`` are its stored pages, ``stored`` their keys."""
+    links = page_links(pages.where("kind IN ('index', 'schedule')"))
+    return frontier(leagues(store), stored, links)
+
+
 def stored_pages(store: DataFrame) -> DataFrame:
     return canonical_pages(store)

@@ -59,3 +59,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for the tables one run of ``job`` writes."""
     root = checkpoint_root(spark)
     return os.path.join(root, "courtline", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder on any Hadoop file system; [] if absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def latest_snapshot_path(spark: SparkSession, root: str) -> str:
+    """The newest ``batch=N`` folder written by a streaming job under ``root``."""
+    snaps = [d for d in list_children(spark, root) if d.startswith("batch=")]
+    if not snaps:
+        raise FileNotFoundError(f"no snapshot under {root}")
+    return os.path.join(root, snaps[-1])
