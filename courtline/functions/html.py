@@ -119,15 +119,19 @@ class _TreeBuilder(HTMLParser):
             if self.stack[-1].tag in SECTIONS:
                 self._push("tr", {})
         elif tag == "tr":
-            i = self._open_index(CELLS | {"tr"}, TABLE_SCOPE)
+            i = self._open_index({"tr"}, TABLE_SCOPE)
+            if i <= 0:
+                i = self._open_index(CELLS, TABLE_SCOPE)
             if i > 0:
                 self._pop_to(i)
             if self.stack[-1].tag == "table":
                 self._push("tbody", {})
         elif tag in SECTIONS:
-            i = self._open_index(CELLS | SECTIONS | {"tr"}, TABLE_SCOPE)
-            if i > 0:
-                self._pop_to(i)
+            for group in (SECTIONS, {"tr"}, CELLS):
+                i = self._open_index(group, TABLE_SCOPE)
+                if i > 0:
+                    self._pop_to(i)
+                    break
         elif tag == "li":
             i = self._open_index({"li"}, SCOPE | {"ul", "ol"})
             if i > 0:

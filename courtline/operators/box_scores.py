@@ -95,7 +95,7 @@ def parse_score_pages(pages: DataFrame) -> DataFrame:
         "SELECT page_key, fetch_id, nav, tables, "
         "endswith(page_key, 'html') AS is_html, "
         "regexp_replace(page_key, '[.]html$', '') AS game_id, "
-        "element_at(filter(tables, t -> t.table_id = 'line_score'), 1) AS line, "
+        "try_element_at(filter(tables, t -> t.table_id = 'line_score'), 1) AS line, "
         "try_cast(substring_index(substring_index(try_element_at(nav, 2), '/', -1), '_', 1) AS INT) AS season, "
         "try_to_date(substring(page_key, 1, 8), 'yyyyMMdd') AS date "
         "FROM {df}",
@@ -151,7 +151,7 @@ def box_tables(parsed: DataFrame) -> DataFrame:
         "page_tables",
     ).selectExpr(
         "game_id", "page_key", "season", "teams", "team", "kind", "n_rows", "header", "rows",
-        "transform(coalesce(element_at(filter(page_tables, t -> t.table_id = concat('box-', team, '-game-basic')), 1).header, "
+        "transform(coalesce(try_element_at(filter(page_tables, t -> t.table_id = concat('box-', team, '-game-basic')), 1).header, "
         "array()), h -> lower(h)) AS basic_header",
     )
 
@@ -240,11 +240,11 @@ def stat_schema(parsed: DataFrame) -> StatSchema:
     One small aggregate picks the page; only its two header lists reach the driver.
     """
     complete = parsed.where(
-        f"is_html AND line IS NOT NULL AND line.n_rows = 2 AND {_has_tables_sql('teams[0]')} AND {_has_tables_sql('teams[1]')}"
+        f"is_html AND line IS NOT NULL AND line.n_rows = 2 AND {_has_tables_sql('try_element_at(teams, 1)')} AND {_has_tables_sql('try_element_at(teams, 2)')}"
     ).selectExpr(
         "page_key",
-        "element_at(filter(tables, t -> t.table_id = concat('box-', teams[0], '-game-basic')), 1).header AS basic",
-        "element_at(filter(tables, t -> t.table_id = concat('box-', teams[0], '-game-advanced')), 1).header AS advanced",
+        "try_element_at(filter(tables, t -> t.table_id = concat('box-', try_element_at(teams, 1), '-game-basic')), 1).header AS basic",
+        "try_element_at(filter(tables, t -> t.table_id = concat('box-', try_element_at(teams, 1), '-game-advanced')), 1).header AS advanced",
     )
     row = complete.selectExpr("min(struct(page_key, basic, advanced)) AS m").first()
     if row is None or row["m"] is None:
@@ -264,7 +264,7 @@ def _reject_sql(schema: StatSchema) -> str:
     stats = "array(" + ", ".join(lit_str(s) for s in schema.stats) + ")" if schema.stats else "CAST(array() AS ARRAY<STRING>)"
 
     def table(team: str, kind: str) -> str:
-        return f"element_at(filter(tables, t -> t.table_id = concat('box-', {team}, '-game-{kind}')), 1)"
+        return f"try_element_at(filter(tables, t -> t.table_id = concat('box-', {team}, '-game-{kind}')), 1)"
 
     def headers(team: str) -> str:
         return (
@@ -272,14 +272,14 @@ def _reject_sql(schema: StatSchema) -> str:
             f"coalesce(slice({table(team, 'advanced')}.header, 2, 1000000), array())), h -> lower(h))"
         )
 
-    four = [table(t, k) for t in ("teams[0]", "teams[1]") for k in ("basic", "advanced")]
+    four = [table(t, k) for t in ("try_element_at(teams, 1)", "try_element_at(teams, 2)") for k in ("basic", "advanced")]
     missing_table = " OR ".join(f"{t} IS NULL" for t in four)
     no_totals = " OR ".join(f"{t}.n_rows = 0" for t in four)
-    missing_stat = " OR ".join(f"size(array_except({stats}, {headers(t)})) > 0" for t in ("teams[0]", "teams[1]"))
+    missing_stat = " OR ".join(f"size(array_except({stats}, {headers(t)})) > 0" for t in ("try_element_at(teams, 1)", "try_element_at(teams, 2)"))
     return (
         "CASE WHEN NOT is_html THEN 'not_html' "
         "WHEN line IS NULL OR line.n_rows = 0 THEN 'no_line_score' "
-        "WHEN line.n_rows <> 2 OR teams[0] <=> teams[1] THEN 'not_two_teams' "
+        "WHEN line.n_rows <> 2 OR try_element_at(teams, 1) <=> try_element_at(teams, 2) THEN 'not_two_teams' "
         f"WHEN {missing_table} THEN 'missing_table' "
         f"WHEN {missing_stat} THEN 'missing_stat' "
         f"WHEN {no_totals} THEN 'no_totals' "
@@ -357,10 +357,10 @@ def pages_to_games(parsed: DataFrame, schema: StatSchema) -> DataFrame:
     wide = sql(rows, f"SELECT game_id, {', '.join(aggs)} FROM {{df}} GROUP BY game_id")
     heads = ok.selectExpr(
         "game_id",
-        "teams[0] AS team0",
-        "teams[1] AS team1",
-        "try_cast(try_element_at(line.rows[0], -1) AS INT) AS total0",
-        "try_cast(try_element_at(line.rows[1], -1) AS INT) AS total1",
+        "try_element_at(teams, 1) AS team0",
+        "try_element_at(teams, 2) AS team1",
+        "try_cast(try_element_at(try_element_at(line.rows, 1), -1) AS INT) AS total0",
+        "try_cast(try_element_at(try_element_at(line.rows, 2), -1) AS INT) AS total1",
         "season",
         "date",
     )
