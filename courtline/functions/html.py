@@ -59,7 +59,8 @@ class Element:
 
     @property
     def hidden(self) -> bool:
-        return bool(_HIDDEN.search(self.attrs.get("style", "").lower()))
+        style = self.attrs.get("style")
+        return bool(style) and bool(_HIDDEN.search(style.lower()))
 
     def iter(self):
         """This element and its descendants, in document order."""
