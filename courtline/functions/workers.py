@@ -1,8 +1,8 @@
 """Making the package's task functions runnable on Python workers.
 
-Functions handed to ``mapInArrow`` are pickled.  Registering the package for
-pickling by value means workers need not have it installed: the function and
-the helpers it calls travel with the task.
+Functions handed to ``mapInArrow`` are pickled.  Registering the whole
+package for pickling by value means workers need not have it installed or on
+their path: each task function travels with the helpers and modules it uses.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
-    module = sys.modules[module_name]
+    package = sys.modules[module_name.split(".")[0]]
     try:
-        cloudpickle.register_pickle_by_value(module)
+        cloudpickle.register_pickle_by_value(package)
     except ValueError:
         pass
