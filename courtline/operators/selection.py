@@ -207,3 +207,40 @@ def fit_weights(
         b = float(model.b[m] - shift @ model.w[:, m])
         rows += [(int(cls), f, float(model.w[i, m]), b) for i, f in enumerate(features)]
     return spark.createDataFrame(rows, "class int, feature string, weight double, intercept double")
+
+
+def season_backtest_with(
+    table: DataFrame,
+    predictors: Sequence[str],
+    estimator,
+    start: int = 2,
+    step: int = 1,
+    keys: Sequence[str] = ("game_id", "team"),
+) -> DataFrame:
+    """The season backtest with any MLlib estimator in place of the ridge fit.
+
+    ``estimator`` reads a ``features`` vector and ``label`` column and its
+    model writes ``prediction``; one model is fitted per tested season on all
+    earlier seasons, as in :func:`season_backtest`.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    seasons = [r["season"] for r in table.select("season").distinct().orderBy("season").collect()]
+    if len(seasons) <= start:
+        raise ValueError(f"a backtest from season position {start} needs more than {start} seasons, got {len(seasons)}")
+    assembled = VectorAssembler(inputCols=list(predictors), outputCol="features").transform(
+        table.selectExpr(*[q(k) for k in keys], "season", "CAST(target AS DOUBLE) AS label", *[q(p) for p in predictors])
+    )
+    parts = []
+    for i in range(start, len(seasons), step):
+        model = estimator.fit(assembled.where(F.col("season") < seasons[i]))
+        parts.append(model.transform(assembled.where(F.col("season") == seasons[i])))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.selectExpr(
+        *[q(k) for k in keys],
+        "CAST(season AS INT) AS season",
+        "CAST(label AS INT) AS actual",
+        "CAST(prediction AS INT) AS predictions",
+    )

@@ -154,3 +154,28 @@ def test_ridge_block_sums_add_up(spark):
     assert both.n == 50
     assert np.allclose(both.g, x.T @ x)
     assert np.allclose(both.cs[1], x[y == 1].sum(axis=0))
+
+
+def test_backtest_accepts_an_mllib_estimator(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    rng = np.random.default_rng(9)
+    seasons = np.repeat([2016, 2017, 2018, 2019], 25)
+    x = rng.random((100, 2))
+    y = (x[:, 0] > 0.5).astype(int)
+    df, feats = table(spark, x, y, seasons)
+    got = S.season_backtest_with(df, feats, LogisticRegression(maxIter=50)).collect()
+    assert {r["season"] for r in got} == {2018, 2019} and len(got) == 50
+    assert np.mean([r["actual"] == r["predictions"] for r in got]) > 0.8
+
+
+def test_games_csv_round_trip_renames_repeated_headers(spark, tmp_path):
+    from courtline.sources.games_csv import read_games_csv, unique_names
+
+    assert unique_names(["", "mp", "mp", "fg", "mp_max", "mp_max"]) == ["row", "mp", "mp.1", "fg", "mp_max", "mp_max.1"]
+    path = tmp_path / "games.csv"
+    # A made-up two-row export in the original layout.
+    path.write_text(",mp,mp,fg,Team,season,date,won\n0,240.0,240.0,37,AAA,2016,2016-01-05,False\n1,240,240,39,BBB,2016,2016-01-05,True\n")
+    rows = read_games_csv(spark, str(path)).orderBy("row").collect()
+    assert rows[0]["mp.1"] == 240.0 and rows[1]["fg"] == 39.0 and rows[1]["won"] is True
+    assert rows[0]["date"] == datetime.date(2016, 1, 5) and rows[0]["Team"] == "AAA"
