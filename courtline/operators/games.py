@@ -193,20 +193,29 @@ def games_validation(export: DataFrame) -> DataFrame:
     Checks: ``repeated_row`` (two rows equal but for ``export_row``),
     ``not_two_teams``, ``mirror_mismatch`` (an ``x_opp`` value differs from ``x``
     of the other row), ``won_mismatch``, ``index_opp_mismatch`` and
-    ``copy_mismatch`` (``mp_adv`` differs from ``mp``).  The game-level checks are
-    one grouped aggregate on ``game_id``; no self-join is needed.
+    ``copy_mismatch`` (``mp_adv`` differs from ``mp``).
+
+    Rows are hash-partitioned on ``game_id`` once.  Counting identical rows
+    and the per-game aggregate both group by keys that include ``game_id``, so
+    they reuse that partitioning: one shuffle for every check.
     """
-    typed = typed_export(export)
+    typed = typed_export(export).repartition("game_id")
     content = [c for c in typed.columns if c != "export_row"]
     content_sql = ", ".join(q(c) for c in content)
-
-    repeated = sql(
-        typed,
-        f"SELECT game_id, 'repeated_row' AS check FROM {{df}} GROUP BY {content_sql} HAVING count(1) > 1",
-    )
+    rows = sql(typed, f"SELECT {content_sql}, count(1) AS _copies FROM {{df}} GROUP BY {content_sql}")
 
     pairs = _mirror_pairs([c for c in content if c != "game_id"])
-    aggs = ["count_if(home = 0) AS _n0", "count_if(home = 1) AS _n1", "count(1) AS _n"]
+    aggs = [
+        "max(_copies) AS _copies",
+        "count_if(home = 0) AS _n0",
+        "count_if(home = 1) AS _n1",
+        "count(1) AS _n",
+        "max(NOT (won <=> coalesce(total > total_opp, false))) AS _won_bad",
+    ]
+    if "index_opp" in content:
+        aggs.append("max(NOT (index_opp <=> home_opp)) AS _index_bad")
+    if "mp_adv" in content and "mp" in content:
+        aggs.append("max(NOT (mp_adv <=> mp)) AS _copy_bad")
     terms = []
     for i, (x, x_opp) in enumerate(pairs):
         aggs += [
@@ -217,29 +226,19 @@ def games_validation(export: DataFrame) -> DataFrame:
         ]
         terms.append(f"NOT (ho{i} <=> a{i}) OR NOT (ao{i} <=> h{i})")
     mismatch = " OR ".join(terms) if terms else "false"
-    per_game = sql(
-        typed,
-        f"SELECT game_id, {', '.join(aggs)} FROM (SELECT DISTINCT {content_sql} FROM {{df}}) GROUP BY game_id",
-    )
+    per_game = sql(rows, f"SELECT game_id, {', '.join(aggs)} FROM {{df}} GROUP BY game_id")
     two = "(_n0 = 1 AND _n1 = 1 AND _n = 2)"
-    game_checks = sql(
-        per_game,
-        f"SELECT game_id, inline(array_compact(array("
-        f"CASE WHEN NOT {two} THEN named_struct('check', 'not_two_teams') END, "
-        f"CASE WHEN {two} AND ({mismatch}) THEN named_struct('check', 'mirror_mismatch') END"
-        f"))) FROM {{df}}",
-    )
-
-    row_terms = ["CASE WHEN NOT (won <=> coalesce(total > total_opp, false)) THEN 'won_mismatch' END"]
+    checks = [
+        "CASE WHEN _copies > 1 THEN 'repeated_row' END",
+        f"CASE WHEN NOT {two} THEN 'not_two_teams' END",
+        f"CASE WHEN {two} AND ({mismatch}) THEN 'mirror_mismatch' END",
+        "CASE WHEN _won_bad THEN 'won_mismatch' END",
+    ]
     if "index_opp" in content:
-        row_terms.append("CASE WHEN NOT (index_opp <=> home_opp) THEN 'index_opp_mismatch' END")
+        checks.append("CASE WHEN _index_bad THEN 'index_opp_mismatch' END")
     if "mp_adv" in content and "mp" in content:
-        row_terms.append("CASE WHEN NOT (mp_adv <=> mp) THEN 'copy_mismatch' END")
-    row_checks = sql(
-        typed,
-        f"SELECT game_id, explode(array_compact(array({', '.join(row_terms)}))) AS check FROM {{df}}",
-    )
-    return repeated.unionByName(game_checks).unionByName(row_checks).distinct()
+        checks.append("CASE WHEN _copy_bad THEN 'copy_mismatch' END")
+    return per_game.selectExpr("game_id", f"explode(array_compact(array({', '.join(checks)}))) AS check")
 
 
 def _null_count_sql(cols: list[str]) -> str:
