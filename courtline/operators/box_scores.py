@@ -5,8 +5,9 @@ holding its navigation links and its wanted tables (the line score and every
 ``box-{team}-game-{basic|advanced}`` table) as arrays of cell texts.  From that
 row on, everything is Spark SQL: page-level checks use array functions on the
 row itself, player rows come from ``posexplode``, team totals and maxima are one
-grouped aggregate, and the two rows of a game come from one grouped pivot on
-the game id, so the opponent's columns need no self-join.
+grouped aggregate, and the two rows of a game come from one more aggregate per
+game that gathers its values into a small map, so the opponent's columns need
+no self-join.
 """
 
 from __future__ import annotations
@@ -133,7 +134,10 @@ def box_tables(parsed: DataFrame) -> DataFrame:
         "game_id",
         "page_key",
         "season",
+        "date",
         "teams",
+        "try_cast(try_element_at(try_element_at(line.rows, 1), -1) AS INT) AS total0",
+        "try_cast(try_element_at(try_element_at(line.rows, 2), -1) AS INT) AS total1",
         "tables AS page_tables",
         "inline(filter(tables, t -> t.table_id <> 'line_score' AND "
         "(array_contains(transform(teams, tm -> concat('box-', tm, '-game-basic')), t.table_id) OR "
@@ -149,8 +153,11 @@ def box_tables(parsed: DataFrame) -> DataFrame:
         "header",
         "rows",
         "page_tables",
+        "date",
+        "total0",
+        "total1",
     ).selectExpr(
-        "game_id", "page_key", "season", "teams", "team", "kind", "n_rows", "header", "rows",
+        "game_id", "page_key", "season", "date", "total0", "total1", "teams", "team", "kind", "n_rows", "header", "rows",
         "transform(coalesce(try_element_at(filter(page_tables, t -> t.table_id = concat('box-', team, '-game-basic')), 1).header, "
         "array()), h -> lower(h)) AS basic_header",
     )
@@ -324,58 +331,52 @@ def pages_to_games(parsed: DataFrame, schema: StatSchema) -> DataFrame:
     """Two rows per valid game in the team-game layout, from one aggregate per game."""
     ok = with_reject_reason(parsed, schema).where("reason IS NULL")
     tabs = box_tables(ok).selectExpr(
-        "game_id",
-        "season",
-        "teams",
-        "team",
-        "kind",
-        "n_rows",
-        "header",
-        "rows",
-        "basic_header",
+        "game_id", "season", "date", "total0", "total1",
+        "try_element_at(teams, 1) AS team0", "try_element_at(teams, 2) AS team1",
+        "team", "kind", "n_rows", "header", "rows", "basic_header",
         "array_position(teams, team) - 1 AS side",
     )
-    rows = sql(
+    stats = "array(" + ", ".join(lit_str(x) for x in schema.stats) + ")" if schema.stats else "CAST(array() AS ARRAY<STRING>)"
+    heads = "season, date, total0, total1, team0, team1"
+    carry = ", ".join(f"max({h}) AS {h}" for h in heads.split(", "))
+    # Stage 1: one row per game, side and stat (partial before the shuffle).
+    per_stat = sql(
         tabs,
-        "SELECT game_id, team, kind, side, n_rows, row_idx, stat, value, "
-        "(kind = 'basic' OR NOT array_contains(basic_header, stat)) AS pref FROM ("
-        "SELECT game_id, team, kind, side, n_rows, row_idx, basic_header, "
+        f"SELECT game_id, side, stat, {carry}, "
+        "max(CASE WHEN pref AND row_idx = n_rows - 1 THEN value END) AS tp, "
+        "max(CASE WHEN pref AND row_idx < n_rows - 1 THEN value END) AS mp, "
+        "max(CASE WHEN kind = 'advanced' AND row_idx = n_rows - 1 THEN value END) AS ta, "
+        "max(CASE WHEN kind = 'advanced' AND row_idx < n_rows - 1 THEN value END) AS ma "
+        "FROM (SELECT *, (kind = 'basic' OR NOT array_contains(basic_header, stat)) AS pref FROM ("
+        f"SELECT game_id, kind, side, n_rows, row_idx, basic_header, {heads}, "
         "lower(try_element_at(header, col_idx + 1)) AS stat, "
         f"{number_sql('text')} AS value FROM {{df}} "
         "LATERAL VIEW posexplode(rows) r AS row_idx, cells "
-        "LATERAL VIEW posexplode(cells) c AS col_idx, text WHERE col_idx >= 1)",
+        "LATERAL VIEW posexplode(cells) c AS col_idx, text WHERE col_idx >= 1)) "
+        f"WHERE array_contains({stats}, stat) GROUP BY game_id, side, stat",
     )
-    cols = game_columns(schema)
-    aggs = []
-    for side in (0, 1):
-        for i, (_, stat, part, table) in enumerate(cols):
-            row_cond = "row_idx = n_rows - 1" if part == "total" else "row_idx < n_rows - 1"
-            kind_cond = "pref" if table == "pref" else "kind = 'advanced'"
-            aggs.append(
-                f"max(CASE WHEN side = {side} AND stat = {lit_str(stat)} AND {kind_cond} AND {row_cond} THEN value END) AS s{side}_{i}"
-            )
-    wide = sql(rows, f"SELECT game_id, {', '.join(aggs)} FROM {{df}} GROUP BY game_id")
-    heads = ok.selectExpr(
-        "game_id",
-        "try_element_at(teams, 1) AS team0",
-        "try_element_at(teams, 2) AS team1",
-        "try_cast(try_element_at(try_element_at(line.rows, 1), -1) AS INT) AS total0",
-        "try_cast(try_element_at(try_element_at(line.rows, 2), -1) AS INT) AS total1",
-        "season",
-        "date",
+    # Stage 2: one row per game holding a small map of (side|stat) -> values.
+    per_game = sql(
+        per_stat,
+        f"SELECT game_id, {carry}, map_from_entries(collect_list(struct(concat(CAST(side AS STRING), '|', stat), "
+        "named_struct('tp', tp, 'mp', mp, 'ta', ta, 'ma', ma)))) AS m FROM {df} GROUP BY game_id",
     )
-    joined = heads.join(wide, "game_id", "left")
+    cols = game_columns(schema)
+
+    def value(side: int, stat: str, part: str, table: str) -> str:
+        field = ("t" if part == "total" else "m") + ("p" if table == "pref" else "a")
+        return f"try_element_at(m, {lit_str(f'{side}|{stat}')}).{field}"
 
     def side_struct(me: int, other: int) -> str:
         fields = [f"'game_id', game_id"]
-        fields += [f"{lit_str(name)}, s{me}_{i}" for i, (name, _, _, _) in enumerate(cols)]
+        fields += [f"{lit_str(name)}, {value(me, stat, part, table)}" for name, stat, part, table in cols]
         fields += [f"'team', team{me}", f"'total', total{me}", f"'home', {me}", f"'index_opp', {other}"]
-        fields += [f"{lit_str(name + '_opp')}, s{other}_{i}" for i, (name, _, _, _) in enumerate(cols)]
+        fields += [f"{lit_str(name + '_opp')}, {value(other, stat, part, table)}" for name, stat, part, table in cols]
         fields += [f"'team_opp', team{other}", f"'total_opp', total{other}", f"'home_opp', {other}"]
         fields += ["'season', season", "'date', date", f"'won', coalesce(total{me} > total{other}, false)"]
         return "named_struct(" + ", ".join(fields) + ")"
 
-    return joined.selectExpr(f"inline(array({side_struct(0, 1)}, {side_struct(1, 0)}))")
+    return per_game.selectExpr(f"inline(array({side_struct(0, 1)}, {side_struct(1, 0)}))")
 
 
 def player_rows(parsed: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """A whole run: plan the crawl, take in fetched pages, parse box scores, model.
 
 Each step is one of the jobs of this package; the result is one row per step
-with the number of rows it produced and where its table was written.
+with the number of rows it produced and where its table was written.  A model
+that the data cannot support (too few seasons, classes or candidate columns)
+is reported as that step's error; the crawl and ingest steps still count.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = []
 
     def record(step: str, df: DataFrame) -> None:
-        steps.append((step, df.count(), ",".join(df.inputFiles()[:1])))
+        steps.append((step, df.count(), ",".join(df.inputFiles()[:1]), None))
 
     record("crawl_frontier", CJ.crawl_frontier(spark, data_dir))
     record("crawl_resume_queue", CJ.crawl_resume_queue(spark, data_dir))
@@ -25,7 +27,10 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     record("canonical_page_store", CJ.canonical_page_store(spark, data_dir))
     record("score_page_rejects", BJ.score_page_rejects(spark, data_dir))
     games = BJ.pages_to_games(spark, data_dir)
-    steps.append(("pages_to_games", games.count(), ""))
-    record("last_game_model", MJ.last_game_model(spark, data_dir))
-    record("matchup_model", MJ.matchup_model(spark, data_dir))
-    return spark.createDataFrame(steps, "step string, rows bigint, table string")
+    steps.append(("pages_to_games", games.count(), "", None))
+    for name, job in (("last_game_model", MJ.last_game_model), ("matchup_model", MJ.matchup_model)):
+        try:
+            record(name, job(spark, data_dir))
+        except ValueError as err:
+            steps.append((name, None, "", str(err)))
+    return spark.createDataFrame(steps, "step string, rows bigint, table string, error string")
