@@ -29,10 +29,9 @@ def global_index(df: DataFrame, order: Sequence[str], index_col: str = "row_idx"
     checkpoint instead of recomputing the input.
     """
     spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(parts, *[col(c) for c in order]).sortWithinPartitions(
-        *[col(c) for c in order]
-    )
+    # No fixed count: adaptive execution sizes the ranges by data volume, so a
+    # small frame becomes few tasks and a large one many.
+    ranged = df.repartitionByRange(*[col(c) for c in order]).sortWithinPartitions(*[col(c) for c in order])
     tagged = ranged.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
     ).checkpoint(eager=True)
