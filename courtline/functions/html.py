@@ -1,9 +1,10 @@
 """Reading stored pages the way a browser would, one page at a time.
 
-A page is turned into a light element tree with the standard library's
-``html.parser``: tag and attribute names are lower-cased, character
-references are decoded, comments are dropped, and the end tags a browser
-infers (an unclosed cell, row, table section or paragraph) are closed here too.
+A page is turned into a light element tree: a regular-expression tokenizer
+splits it into tags, comments and text, tag and attribute names are
+lower-cased, character references are decoded, comments are dropped, and the
+end tags a browser infers (an unclosed cell, row, table section or paragraph)
+are closed here too.
 Two things are read from the tree:
 
 * links: every ``a`` element with an ``href``, in document order, with flags
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -44,10 +45,16 @@ _SPACES = re.compile(r"[\r\n]+|\s{2,}")
 
 @dataclass(eq=False)
 class Element:
+    """An element; ``order`` and ``end`` delimit its subtree in the document's
+    list of elements, which is in document order."""
+
     tag: str
     attrs: dict[str, str]
     parent: Element | None = None
     children: list = field(default_factory=list)
+    order: int = -1
+    end: int = -1
+    doc: list | None = field(default=None, repr=False)
 
     @property
     def id(self) -> str | None:
@@ -64,7 +71,11 @@ class Element:
 
     def iter(self):
         """This element and its descendants, in document order."""
-        stack = [self]
+        yield self
+        if self.doc is not None and self.end >= 0:
+            yield from self.doc[self.order + 1 : self.end]
+            return
+        stack = [c for c in reversed(self.children) if isinstance(c, Element)]
         while stack:
             node = stack.pop()
             yield node
@@ -82,17 +93,70 @@ class Element:
         return "".join(out)
 
 
-class _TreeBuilder(HTMLParser):
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"  # comment, possibly unterminated
+    r"|<![^>]*>|<\?[^>]*>"  # declarations and processing instructions
+    r"|</([A-Za-z][^\s/>]*)[^>]*>"  # end tag
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag and its attributes
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_TEXT = ("script", "style")
+
+
+def _attributes(text: str) -> dict[str, str]:
+    attrs: dict[str, str] = {}
+    for m in _ATTR.finditer(text):
+        name = m.group(1).lower()
+        if name not in attrs:
+            value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
+            attrs[name] = unescape(value) if value else ""
+    return attrs
+
+
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#root", {})
+        self.elements: list[Element] = []
+        self.root = Element("#root", {}, doc=self.elements)
         self.stack = [self.root]
 
+    def feed(self, page: str) -> None:
+        pos, n = 0, len(page)
+        while pos < n:
+            m = _TOKEN.search(page, pos)
+            end = m.start() if m else n
+            if end > pos:
+                self.handle_data(unescape(page[pos:end]))
+            if not m:
+                break
+            pos = m.end()
+            if m.group(1) is not None:
+                self.handle_endtag(m.group(1).lower())
+            elif m.group(2) is not None:
+                tag = m.group(2).lower()
+                body = m.group(3) or ""
+                closed = body.rstrip().endswith("/")
+                attrs = _attributes(body[:-1] if closed else body)
+                if closed:
+                    self.handle_startendtag(tag, attrs)
+                else:
+                    self.handle_starttag(tag, attrs)
+                if tag in _RAW_TEXT and not closed:
+                    close = re.compile(f"</{tag}\\s*>", re.I).search(page, pos)
+                    pos = close.end() if close else n
+                    self.handle_endtag(tag)
+
+    def close(self) -> None:
+        self._pop_to(0)
+
     # -- helpers -----------------------------------------------------------
     def _push(self, tag: str, attrs: dict[str, str]) -> Element:
-        el = Element(tag, attrs, self.stack[-1])
+        el = Element(tag, attrs, self.stack[-1], order=len(self.elements), doc=self.elements)
+        self.elements.append(el)
         self.stack[-1].children.append(el)
-        if tag not in VOID:
+        if tag in VOID:
+            el.end = el.order + 1
+        else:
             self.stack.append(el)
         return el
 
@@ -106,11 +170,13 @@ class _TreeBuilder(HTMLParser):
         return -1
 
     def _pop_to(self, i: int) -> None:
+        n = len(self.elements)
+        for el in self.stack[i:]:
+            el.end = n
         del self.stack[i:]
 
     # -- parser callbacks ----------------------------------------------------
     def handle_starttag(self, tag, attrs):
-        attrs = {k: (v if v is not None else "") for k, v in attrs}
         if tag in CELLS:
             i = self._open_index(CELLS, TABLE_SCOPE)
             if i > 0:
@@ -150,7 +216,7 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+            self._pop_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
         boundaries = TABLE_SCOPE if tag in TABLE_PARTS else SCOPE
