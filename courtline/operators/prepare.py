@@ -1,6 +1,6 @@
 """Preparing the team-game table for the models: order, prune, scale, fold.
 
-The reference order of all rows (date, then game id, then venue) decides every
+One order of all rows (date, then game id, then venue) decides every
 fold and split.  Numbering rows in that order is done without moving all rows
 to one task: rows are range-partitioned on the order, each partition numbers
 its own rows, and a table with one count per partition gives the offsets.
@@ -137,7 +137,7 @@ def prepare(games: DataFrame) -> Prepared:
 
     One profiling pass decides the surviving columns and the scaling ranges.
     Pruning and scaling look at every season, the later test seasons too, so a
-    backtest on the result is optimistic.  That matches the original pipeline.
+    backtest on the result is optimistic; that is intended.
     """
     labelled = G.next_result_labels(games)
     prof = profile(labelled)

@@ -6,7 +6,8 @@ cross-validation and backtests season by season.  The matchup model adds each
 team's ten-game form and its next opponent's form before doing the same.
 
 Pruning, scaling and selection see every season, so the backtest scores are
-optimistic; that is how the original pipeline scores its models.
+optimistic; the models are scored that way on purpose, and the API keeps
+fitting and scoring as separate calls so a stricter split stays possible.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reading a team-game CSV written in the original layout.
+"""Reading a team-game CSV written in the classic export layout.
 
 The file has a leading unnamed row-number column and repeats some headers
 (``mp`` appears for both box tables).  Repeated names get ``.1``, ``.2``

@@ -174,7 +174,7 @@ def test_games_csv_round_trip_renames_repeated_headers(spark, tmp_path):
 
     assert unique_names(["", "mp", "mp", "fg", "mp_max", "mp_max"]) == ["row", "mp", "mp.1", "fg", "mp_max", "mp_max.1"]
     path = tmp_path / "games.csv"
-    # A made-up two-row export in the original layout.
+    # A made-up two-row export in the classic layout.
     path.write_text(",mp,mp,fg,Team,season,date,won\n0,240.0,240.0,37,AAA,2016,2016-01-05,False\n1,240,240,39,BBB,2016,2016-01-05,True\n")
     rows = read_games_csv(spark, str(path)).orderBy("row").collect()
     assert rows[0]["mp.1"] == 240.0 and rows[1]["fg"] == 39.0 and rows[1]["won"] is True
