@@ -295,3 +295,37 @@ __all__ = [
     "typed_export",
     "unpivot_long",
 ]
+
+
+def team_total_stats(games: DataFrame) -> list[str]:
+    """The team-total stat columns: numeric box-score columns that are neither
+    player maxima nor the opponent's."""
+    from pyspark.sql import types as T
+
+    return [
+        f.name
+        for f in games.schema.fields
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+        and "_max" not in f.name
+        and not f.name.endswith("_opp")
+    ]
+
+
+def approx_stat_quantiles(games: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Quartiles and the 90th percentile of every team-total stat per season.
+
+    The table is unpivoted to (season, stat, value) and each group keeps a
+    mergeable quantile sketch, so the aggregate is partial before the shuffle
+    and no group's values are gathered in one place.  Returned values are
+    values of the column, within 1/accuracy in rank.
+    """
+    stats = team_total_stats(games)
+    long = unpivot_long(games, ["season"], stats, "stat", "value")
+    return sql(
+        long,
+        "SELECT CAST(season AS INT) AS season, stat, n, "
+        "try_element_at(q, 1) AS q25, try_element_at(q, 2) AS q50, try_element_at(q, 3) AS q75, try_element_at(q, 4) AS q90 "
+        "FROM (SELECT season, stat, count(value) AS n, "
+        f"percentile_approx(value, array(0.25, 0.5, 0.75, 0.9), {int(accuracy)}) AS q "
+        "FROM {df} GROUP BY season, stat)",
+    )

@@ -81,3 +81,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     indexed = chronological_index(spark, data_dir)
     return P.time_series_folds(indexed, indexed.count())
+
+
+def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.approx_stat_quantiles(load_games_export(spark, data_dir))

@@ -108,3 +108,31 @@ def test_matchup_pairs_point_at_each_other(spark):
     assert len(got) == 6
     assert all(r["opp_team_opp_next"] == r["team"] and r["team_opp_next"] == r["opp_team"] for r in got)
     assert m.candidates == ["x", "x_10_x", "home_next", "x_10_y"]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_quantiles_meet_the_rank_rule(spark, data_root, dataset):
+    import os
+
+    from courtline.plans import games_jobs as GJ
+
+    data_dir = os.path.join(data_root, dataset)
+    games = GJ.load_games_export(spark, data_dir)
+    values = {}
+    for r in G.unpivot_long(games, ["season"], G.team_total_stats(games), "stat", "value").collect():
+        if r["value"] is not None:
+            values.setdefault((r["season"], r["stat"]), []).append(r["value"])
+    got = GJ.approx_stat_quantiles(spark, data_dir).collect()
+    assert len(got) == len({(r["season"], r["stat"]) for r in got})
+    for r in got:
+        vals = values.get((r["season"], r["stat"]), [])
+        assert r["n"] == len(vals)
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.9, "q90")):
+            v = r[name]
+            if not vals:
+                assert v is None
+                continue
+            assert v in vals
+            below = sum(x < v for x in vals) / len(vals)
+            at_most = sum(x <= v for x in vals) / len(vals)
+            assert below <= p + 0.01 and at_most >= p - 0.01, (r["season"], r["stat"], p)
