@@ -225,27 +225,41 @@ def fit_candidates(st: BlockStats, base: Sequence[int], cands: Sequence[int], al
     return tuple(CLASSES[k] for k in ks), w[:, :-1, :], w[:, -1, :], b
 
 
+def local_hits(blocks: np.ndarray, y: np.ndarray, x: np.ndarray, folds: list[dict]) -> dict[int, np.ndarray]:
+    """Correct test predictions per fold and candidate over rows held in memory."""
+    hits = {f["fold"]: np.zeros(len(f["cands"]), dtype=np.int64) for f in folds}
+    for f in folds:
+        m = blocks == f["block"]
+        if not m.any():
+            continue
+        xb, yb = x[m], y[m]
+        for lo in range(0, len(xb), _CHUNK):
+            xc, yc = xb[lo : lo + _CHUNK], yb[lo : lo + _CHUNK]
+            scores = np.einsum("rf,mfk->rmk", xc[:, f["base"]], f["wb"])
+            scores += xc[:, f["cands"]][:, :, None] * f["wj"][None]
+            scores += f["b"][None]
+            pred = _decide(scores, f["classes"])
+            hits[f["fold"]] += (pred == yc[:, None]).sum(axis=0)
+    return hits
+
+
+def batch_arrays(batch: pa.RecordBatch, block_col: str, d: int):
+    return (
+        batch.column(block_col).to_numpy(zero_copy_only=False),
+        batch.column("target").to_numpy(zero_copy_only=False),
+        _matrix(batch, d),
+    )
+
+
 def _hits_task(d: int, block_col: str, folds: list[dict]):
     def run(batches):
         hits = {f["fold"]: np.zeros(len(f["cands"]), dtype=np.int64) for f in folds}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            blocks = batch.column(block_col).to_numpy(zero_copy_only=False)
-            y = batch.column("target").to_numpy(zero_copy_only=False)
-            x = _matrix(batch, d)
-            for f in folds:
-                m = blocks == f["block"]
-                if not m.any():
-                    continue
-                xb, yb = x[m], y[m]
-                for lo in range(0, len(xb), _CHUNK):
-                    xc, yc = xb[lo : lo + _CHUNK], yb[lo : lo + _CHUNK]
-                    scores = np.einsum("rf,mfk->rmk", xc[:, f["base"]], f["wb"])
-                    scores += xc[:, f["cands"]][:, :, None] * f["wj"][None]
-                    scores += f["b"][None]
-                    pred = _decide(scores, f["classes"])
-                    hits[f["fold"]] += (pred == yc[:, None]).sum(axis=0)
+            part = local_hits(*batch_arrays(batch, block_col, d), folds)
+            for k in hits:
+                hits[k] += part[k]
         flat = np.concatenate([hits[f["fold"]] for f in folds]) if folds else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([flat.tolist()], pa.list_(pa.int64()))], names=["hits"])
 

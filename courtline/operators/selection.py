@@ -86,6 +86,25 @@ def cross_val_accuracy(ff: FoldFrame, alpha: float = 1.0, n_splits: int = N_SPLI
     return spark.createDataFrame(rows, "fold int, rows_train bigint, rows_test bigint, accuracy double")
 
 
+def _round_folds(train, chosen, remaining, alpha, n_splits):
+    folds = []
+    for k in range(n_splits):
+        classes, wb, wj, b = R.fit_candidates(train[k], chosen, remaining, alpha)
+        folds.append(
+            dict(fold=k, block=k + 1, base=list(chosen), cands=list(remaining), wb=wb, wj=wj, b=b, classes=classes)
+        )
+    return folds
+
+
+def _best(hits, sizes, n_candidates, n_splits):
+    """Mean fold accuracy per candidate and the first best candidate."""
+    scores = [
+        float(np.mean(np.array([hits[k][j] / sizes[k] for k in range(n_splits)]))) for j in range(n_candidates)
+    ]
+    best = int(np.argmax(np.array(scores)))
+    return best, scores[best]
+
+
 def forward_select(
     ff: FoldFrame,
     n_features: int = 30,
@@ -97,6 +116,7 @@ def forward_select(
     Starts empty and adds, ``n_features`` times, the candidate whose addition
     gives the best mean accuracy over the folds; ties go to the earliest
     candidate.  Returns ``(round, candidate position, cv accuracy)`` per round.
+    Each round is one job over the checkpointed rows.
     """
     d = ff.d
     if d <= n_features:
@@ -108,21 +128,12 @@ def forward_select(
     remaining = list(range(d))
     out = []
     for rnd in range(1, n_features + 1):
-        folds = []
-        for k in range(n_splits):
-            classes, wb, wj, b = R.fit_candidates(train[k], chosen, remaining, alpha)
-            folds.append(
-                dict(fold=k, block=k + 1, base=list(chosen), cands=list(remaining), wb=wb, wj=wj, b=b, classes=classes)
-            )
+        folds = _round_folds(train, chosen, remaining, alpha, n_splits)
         hits = R.candidate_hits(ff.frame, "block", d, folds)
-        scores = [
-            float(np.mean(np.array([hits[k][j] / sizes[k] for k in range(n_splits)])))
-            for j in range(len(remaining))
-        ]
-        best = int(np.argmax(np.array(scores)))
+        best, score = _best(hits, sizes, len(remaining), n_splits)
         pick = remaining.pop(best)
         chosen.append(pick)
-        out.append((rnd, pick, scores[best]))
+        out.append((rnd, pick, score))
     return out
 
 
