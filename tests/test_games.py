@@ -136,3 +136,22 @@ def test_approx_quantiles_meet_the_rank_rule(spark, data_root, dataset):
             below = sum(x < v for x in vals) / len(vals)
             at_most = sum(x <= v for x in vals) / len(vals)
             assert below <= p + 0.01 and at_most >= p - 0.01, (r["season"], r["stat"], p)
+
+
+def test_game_windows_share_one_team_shuffle(spark, data_root):
+    import os
+    import re
+
+    from courtline.plans import games_jobs as GJ
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        prepared = GJ.prepared_games(spark, os.path.join(data_root, "sf0.01"))
+        cols = prepared.candidates + ["season"]
+        ctx = FT.add_next_game(FT.complete_form(FT.add_rolling_form(prepared.table, cols), cols))
+        plan = ctx._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = re.findall(r"Exchange (\w+)", plan)
+    assert exchanges == ["hashpartitioning"], exchanges
+    assert "SinglePartition" not in plan and "CartesianProduct" not in plan
