@@ -200,18 +200,25 @@ def last_game_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_model(spark, "last_game_model", sel, preds, {"home_baseline": base and base["win_rate"]})
 
 
-def matchup_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole matchup model; writes the matchup table, selection, predictions and a report."""
+def _matchup_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the matchup model; its predictions keep each row's opponent and next date."""
     m = matchup(spark, data_dir)
     folder = run_folder(spark, "matchup_features")
     m.table.write.parquet(folder)
     table = spark.read.parquet(folder)
     stored = FT.Matchup(table, m.candidates)
     sel = _matchup_selection(stored)
-    preds = S.season_backtest(table, sel.predictors, START, STEP, ALPHA, keys=("game_id", "team"))
+    preds = S.season_backtest(
+        table, sel.predictors, START, STEP, ALPHA, keys=("game_id", "team", "opp_team", "date_next")
+    )
     return _write_model(spark, "matchup_model", sel, preds, {"matchup_table": folder})
 
 
+def matchup_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole matchup model; writes the matchup table, selection, predictions and a report."""
+    return _matchup_run(spark, data_dir).select("game_id", "team", "season", "actual", "predictions")
+
+
 def accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tested season: both models' accuracy beside that season's home-win rate."""
     games = GJ.load_games_export(spark, data_dir)
@@ -237,14 +244,18 @@ def accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next games whose two matchup predictions agree, i.e. contradict each other."""
-    preds = matchup_model(spark, data_dir)
-    pairs = matchup_table(spark, data_dir)
-    rows = preds.join(pairs.select("game_id", "team", "opp_team", "date_next"), ["game_id", "team"])
-    a = rows.selectExpr("date_next", "team AS team_a", "opp_team AS team_b", "predictions AS pred_a")
-    b = rows.selectExpr("date_next", "team AS team_b", "opp_team AS team_a", "predictions AS pred_b")
-    return (
-        a.where("team_a < team_b")
-        .join(b, ["date_next", "team_a", "team_b"])
-        .select("date_next", "team_a", "team_b", "pred_a", "pred_b", (F.col("pred_a") == F.col("pred_b")).alias("conflict"))
+    """Next games whose two matchup predictions agree, i.e. contradict each other.
+
+    A next game is keyed by its date and its two teams in code order; one
+    grouped aggregate on that key pairs the two rows, without a self-join.
+    """
+    rows = _matchup_run(spark, data_dir).selectExpr(
+        "date_next", "team", "predictions", "least(team, opp_team) AS team_a", "greatest(team, opp_team) AS team_b"
+    )
+    pairs = rows.groupBy("date_next", "team_a", "team_b").agg(
+        F.expr("max(CASE WHEN team = team_a THEN predictions END)").alias("pred_a"),
+        F.expr("max(CASE WHEN team = team_b THEN predictions END)").alias("pred_b"),
+    )
+    return pairs.where("pred_a IS NOT NULL AND pred_b IS NOT NULL AND team_a < team_b").select(
+        "date_next", "team_a", "team_b", "pred_a", "pred_b", (F.col("pred_a") == F.col("pred_b")).alias("conflict")
     )
