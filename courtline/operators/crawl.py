@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from courtline.functions import html as H
 from courtline.functions.columns import lit_str
 from courtline.functions.workers import ship_by_value
-from courtline.operators.pages import canonical_pages
 
 ship_by_value(__name__)
 
@@ -165,7 +164,3 @@ def crawl_frontier(store: DataFrame, pages: DataFrame, stored: DataFrame) -> Dat
     """The frontier of a store: ``pages`` are its stored pages, ``stored`` their keys."""
     links = page_links(pages.where("kind IN ('index', 'schedule')"))
     return frontier(leagues(store), stored, links)
-
-
-def stored_pages(store: DataFrame) -> DataFrame:
-    return canonical_pages(store)

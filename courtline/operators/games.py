@@ -275,28 +275,6 @@ def candidate_features(columns: list[str]) -> list[str]:
     return [c for c in columns if c not in NON_FEATURES]
 
 
-__all__ = [
-    "by_team",
-    "candidate_features",
-    "distinct_seasons",
-    "first_team",
-    "games_from_export",
-    "games_validation",
-    "home_win_rate",
-    "label_counts",
-    "next_game_home_win_rate",
-    "next_result_labels",
-    "null_counts_long",
-    "null_free_column_names",
-    "null_profile",
-    "season_stat_drift",
-    "team_history",
-    "team_season_records",
-    "typed_export",
-    "unpivot_long",
-]
-
-
 def team_total_stats(games: DataFrame) -> list[str]:
     """The team-total stat columns: numeric box-score columns that are neither
     player maxima nor the opponent's."""
