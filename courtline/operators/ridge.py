@@ -34,6 +34,7 @@ ship_by_value(__name__)
 CLASSES = (0, 1, 2)
 FEATURES = "x"
 _CHUNK = 2048
+_SUM_CHUNK = 4096
 
 
 @dataclass
@@ -109,39 +110,55 @@ def _gram_task(d: int, block_col: str):
                     mc = yb == c
                     st.cn[k] += mc.sum()
                     st.cs[k] += xb[mc].sum(axis=0)
-        if acc:
-            keys = sorted(acc)
+        blocks_out, chunks_out, values_out = [], [], []
+        for b in sorted(acc):
+            vec = _encode(acc[b], iu)
+            for c, lo in enumerate(range(0, len(vec), _SUM_CHUNK)):
+                blocks_out.append(b)
+                chunks_out.append(c)
+                values_out.append(vec[lo : lo + _SUM_CHUNK])
+        if blocks_out:
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(keys, pa.int32()),
-                    pa.array([_encode(acc[b], iu) for b in keys], pa.list_(pa.float64())),
+                    pa.array(blocks_out, pa.int32()),
+                    pa.array(chunks_out, pa.int32()),
+                    pa.array(values_out, pa.list_(pa.float64())),
                 ],
-                names=["block", "v"],
+                names=["block", "chunk", "v"],
             )
 
     return run
 
 
+def _sum_chunk(pdf):
+    import pandas as pd
+
+    total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
+    return pd.DataFrame({"block": [pdf["block"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]], "v": [total]})
+
+
 def block_stats(frame: DataFrame, block_col: str, d: int) -> dict[int, BlockStats]:
     """Sums per block over a frame with columns ``block_col``, ``target`` and ``x``.
 
-    Each task emits one partial per block it saw; Spark adds them position by
-    position, so what reaches the driver is one vector per block.
+    Each task emits its partial sums per block, cut into fixed-size chunks;
+    one grouped step per (block, chunk) adds the tasks' chunks, so a group
+    holds one chunk per task whatever the number of rows, and the driver
+    receives one vector per block.
     """
     partial = frame.select(F.col(block_col).cast("int").alias(block_col), "target", FEATURES).mapInArrow(
-        _gram_task(d, block_col), "block int, v array<double>"
-    )
-    summed = (
-        partial.selectExpr("block", "posexplode(v) AS (pos, val)")
-        .groupBy("block", "pos")
-        .agg(F.sum("val").alias("val"))
-        .collect()
+        _gram_task(d, block_col), "block int, chunk int, v array<double>"
     )
-    size = stats_length(d)
-    vecs: dict[int, np.ndarray] = {}
+    summed = partial.groupBy("block", "chunk").applyInPandas(_sum_chunk, "block int, chunk int, v array<double>").collect()
+    pieces: dict[int, dict[int, list]] = {}
     for r in summed:
-        vecs.setdefault(r["block"], np.zeros(size))[r["pos"]] = r["val"]
-    return {b: _decode(v, d) for b, v in vecs.items()}
+        pieces.setdefault(r["block"], {})[r["chunk"]] = r["v"]
+    size = stats_length(d)
+    out = {}
+    for b, chunks in pieces.items():
+        vec = np.concatenate([np.asarray(chunks[c], dtype=np.float64) for c in sorted(chunks)])
+        assert len(vec) == size
+        out[b] = _decode(vec, d)
+    return out
 
 
 def total(stats: dict[int, BlockStats], blocks: Sequence[int], d: int) -> BlockStats:
