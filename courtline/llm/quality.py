@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.columns import let, packed, unpacked
+from courtline.llm.columns import let, unpacked
 
 N_BUCKETS = 10_000
 #: Mean log ratio (in nats) from which a document is kept.  0 is the corpus average; ordinary
@@ -129,20 +129,22 @@ def quality_signals(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id",
     no word and fail.  Others are kept if their score reaches ``threshold``.
     """
     weights = bucket_weights(docs, trusted, doc_id, text)
-    body = F.coalesce(docs[text], F.lit(""))
-    rows = packed(docs, body=body, words=words_of(body))
-    rows = rows.select(
-        "row",
-        "body",
-        F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("body", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        let(lines_with_words(F.col("body")), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        let(windows_of(F.col("words")), repeated_words).alias("n_repeat_words"),
-    )
+
+    def counts(body: Column, words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            let(lines_with_words(body), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            let(windows_of(words), repeated_words).alias("n_repeat_words"),
+            likelihood_ratio(body, weights).alias("score"),
+        )
+
+    # a generated row is computed once; plain columns would be computed again wherever a later filter reads them
+    found = let(F.coalesce(docs[text], F.lit("")), lambda body: let(words_of(body), lambda words: counts(body, words)))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.inline(F.array(found)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = rows.withColumn("base_failed", failed).withColumn("score", likelihood_ratio(F.col("body"), weights))
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("body")
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
 def keep_good_documents(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
