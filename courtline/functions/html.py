@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from html.entities import html5
 
 VOID = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -101,7 +102,16 @@ _TOKEN = re.compile(
     re.S,
 )
 _ATTR = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_RAW_TEXT = ("script", "style")
+_RAW_TEXT = ("script", "style", "textarea")
+
+
+_REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?!=)))")
+
+
+def _decoded(reference: re.Match) -> str:
+    """A character reference in an attribute; a name without ``;`` counts only if nothing of it is left over."""
+    name = reference.group(1)
+    return unescape(reference.group()) if name[0] == "#" or name in html5 else reference.group()
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -110,7 +120,7 @@ def _attributes(text: str) -> dict[str, str]:
         name = m.group(1).lower()
         if name not in attrs:
             value = m.group(2) if m.group(2) is not None else m.group(3) if m.group(3) is not None else m.group(4)
-            attrs[name] = unescape(value) if value else ""
+            attrs[name] = _REFERENCE.sub(_decoded, value) if value else ""
     return attrs
 
 
@@ -134,15 +144,10 @@ class _TreeBuilder:
                 self.handle_endtag(m.group(1).lower())
             elif m.group(2) is not None:
                 tag = m.group(2).lower()
-                body = m.group(3) or ""
-                closed = body.rstrip().endswith("/")
-                attrs = _attributes(body[:-1] if closed else body)
-                if closed:
-                    self.handle_startendtag(tag, attrs)
-                else:
-                    self.handle_starttag(tag, attrs)
-                if tag in _RAW_TEXT and not closed:
+                self.handle_starttag(tag, _attributes(m.group(3) or ""))  # a slash at the end closes nothing
+                if tag in _RAW_TEXT:
                     close = re.compile(f"</{tag}\\s*>", re.I).search(page, pos)
+                    self.handle_data(unescape(page[pos : close.start() if close else n]))
                     pos = close.end() if close else n
                     self.handle_endtag(tag)
 
@@ -213,11 +218,6 @@ class _TreeBuilder:
                 self._pop_to(i)
         self._push(tag, attrs)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self._pop_to(len(self.stack) - 1)
-
     def handle_endtag(self, tag):
         boundaries = TABLE_SCOPE if tag in TABLE_PARTS else SCOPE
         i = self._open_index({tag}, boundaries - {tag})
@@ -316,7 +316,8 @@ def _expand(rows: list[list[tuple[str, int, int]]]) -> list[list[str]]:
                 texts.append(text)
                 if rowspan > 1:
                     pending.append((len(texts) - 1, text, rowspan - 1))
-        take_carried(1 << 30)
+        while queue:
+            take_carried(queue[0][0])
         out.append(texts)
         carried = pending
     return out

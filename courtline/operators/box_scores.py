@@ -275,8 +275,8 @@ def _reject_sql(schema: StatSchema) -> str:
 
     def headers(team: str) -> str:
         return (
-            f"transform(concat(coalesce(slice({table(team, 'basic')}.header, 2, 1000000), array()), "
-            f"coalesce(slice({table(team, 'advanced')}.header, 2, 1000000), array())), h -> lower(h))"
+            f"transform(concat(coalesce(filter({table(team, 'basic')}.header, (h, i) -> i > 0), array()), "
+            f"coalesce(filter({table(team, 'advanced')}.header, (h, i) -> i > 0), array())), h -> lower(h))"
         )
 
     four = [table(t, k) for t in ("try_element_at(teams, 1)", "try_element_at(teams, 2)") for k in ("basic", "advanced")]

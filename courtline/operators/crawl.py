@@ -26,7 +26,7 @@ SCORE_HOST = "https://www.hoopsarchive.example"
 INDEX_HOST = "https://www.hoopsarchive.example"
 FIRST_SEASON, LAST_SEASON = 2016, 2024
 # A league appears in index and schedule URLs as /leagues/LEAGUE_YYYY_games[-month].html.
-LEAGUE_PATH = r"^/leagues/([^/]+)_([0-9]{4})_games(-[^/]+)?\.html$"
+LEAGUE_PATH = r"^/leagues/([^/]+)_([0-9]{4})_games(-[^/]+)?[.]html$"
 
 LINK_SCHEMA = pa.schema(
     [

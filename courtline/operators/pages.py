@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 NONEMPTY = "(html IS NOT NULL AND length(html) > 0)"
 PAGE_COLUMNS = ["kind", "page_key", "fetch_id", "url", "html", "fetched_at"]
+STORE_SCHEMA = "kind string, page_key string, fetch_id bigint, url string, html string, fetched_at timestamp_ntz"
 
 
 def canonical_pages(store: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ def write_store(pages: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
 
 def read_store(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PAGE_COLUMNS)
+    """The pages of a store, which may still be empty."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*PAGE_COLUMNS)
 
 
 def merge_into_store(spark, store_path: str, batch: DataFrame) -> DataFrame:

@@ -102,6 +102,8 @@ def _gram_task(d: int, block_col: str):
             for b in np.unique(blocks):
                 m = blocks == b
                 xb, yb = x[m], y[m]
+                if not np.isin(yb, CLASSES).all():
+                    raise ValueError(f"labels must be among {CLASSES}")
                 st = acc.setdefault(int(b), BlockStats.zeros(d))
                 st.n += len(xb)
                 st.s += xb.sum(axis=0)
@@ -141,14 +143,16 @@ def block_stats(frame: DataFrame, block_col: str, d: int) -> dict[int, BlockStat
     """Sums per block over a frame with columns ``block_col``, ``target`` and ``x``.
 
     Each task emits its partial sums per block, cut into fixed-size chunks;
-    one grouped step per (block, chunk) adds the tasks' chunks, so a group
-    holds one chunk per task whatever the number of rows, and the driver
-    receives one vector per block.
+    grouped steps add the chunks of neighbouring tasks and then of all, and the
+    driver receives one vector per block.
     """
     partial = frame.select(F.col(block_col).cast("int").alias(block_col), "target", FEATURES).mapInArrow(
         _gram_task(d, block_col), "block int, chunk int, v array<double>"
     )
-    summed = partial.groupBy("block", "chunk").applyInPandas(_sum_chunk, "block int, chunk int, v array<double>").collect()
+    # first the chunks of up to 64 tasks, then these sums, so that no group holds a chunk of every task
+    near = partial.withColumn("tasks", (F.spark_partition_id() / 64).cast("int"))
+    summed = near.groupBy("block", "chunk", "tasks").applyInPandas(_sum_chunk, "block int, chunk int, v array<double>")
+    summed = summed.groupBy("block", "chunk").applyInPandas(_sum_chunk, "block int, chunk int, v array<double>").collect()
     pieces: dict[int, dict[int, list]] = {}
     for r in summed:
         pieces.setdefault(r["block"], {})[r["chunk"]] = r["v"]
@@ -288,16 +292,16 @@ def candidate_hits(frame: DataFrame, block_col: str, d: int, folds: list[dict])
 
     ``folds`` holds, per fold, its test block, the base feature positions, the
     candidate positions and the batched weights from :func:`fit_candidates`.
-    Each task returns one vector of counts, folds times candidates long, and
-    the driver adds them; their size does not depend on the number of rows.
+    Each task returns one vector of counts, folds times candidates long. Spark
+    adds the tasks' vectors, so the driver gets one count for each place.
     """
     out = frame.select(F.col(block_col).cast("int").alias(block_col), "target", FEATURES).mapInArrow(
         _hits_task(d, block_col, folds), "hits array<long>"
     )
     sizes = [len(f["cands"]) for f in folds]
     acc = np.zeros(sum(sizes), dtype=np.int64)
-    for r in out.collect():
-        acc += np.asarray(r["hits"], dtype=np.int64)
+    for r in out.select(F.posexplode("hits").alias("at", "hits")).groupBy("at").agg(F.sum("hits").alias("hits")).collect():
+        acc[r["at"]] = r["hits"]
     res, off = {}, 0
     for f, m in zip(folds, sizes):
         res[f["fold"]] = acc[off : off + m]

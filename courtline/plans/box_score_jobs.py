@@ -85,7 +85,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_kind = store.groupBy("kind").agg(
         F.count(F.lit(1)).alias("fetches"),
     )
-    stored = PG.canonical_pages(store).groupBy("kind").agg(F.count(F.lit(1)).alias("stored"))
+    stored = PG.stored_keys(store).groupBy("kind").agg(F.count(F.lit(1)).alias("stored"))
     empty = PG.empty_fetch_keys(store).groupBy("kind").agg(F.count(F.lit(1)).alias("empty_keys"))
     parsed = _parsed_once(spark, data_dir)
     schema = B.stat_schema(parsed)

@@ -26,9 +26,7 @@ def canonical_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     canonical = PG.canonical_pages(read_page_store(spark, data_dir))
     path = os.path.join(run_folder(spark, "canonical_page_store"), "pages")
     canonical.write.partitionBy("kind").parquet(path)
-    return spark.read.parquet(path).select(
-        "kind", "page_key", "fetch_id", "url", "html", "fetched_at", "fetches"
-    )
+    return spark.read.schema(f"{PG.STORE_SCHEMA}, fetches bigint").parquet(path).select(*PG.PAGE_COLUMNS, "fetches")
 
 
 def empty_fetch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +53,7 @@ def store_fetched_pages(spark: SparkSession, data_dir: str, cutoff: str = DEFAUL
 
 def _stored(spark: SparkSession, data_dir: str):
     store = read_page_store(spark, data_dir)
-    pages = PG.canonical_pages(store)
-    return store, pages, pages.select("kind", "page_key")
+    return store, PG.canonical_pages(store), PG.stored_keys(store)
 
 
 def season_seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:

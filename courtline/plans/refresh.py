@@ -9,17 +9,27 @@ is reported as that step's error; the crawl and ingest steps still count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.plans import box_score_jobs as BJ
 from courtline.plans import crawl_jobs as CJ
 from courtline.plans import model_jobs as MJ
 
 
+def _folder(df: DataFrame) -> str:
+    """The folder of the table that ``df`` reads, from the file of one row; empty for an empty table."""
+    row = df.select(F.input_file_name().alias("file")).first()
+    parts = row.file.split("/")[:-1] if row else []
+    while parts and "=" in parts[-1]:  # folders of partition values
+        parts.pop()
+    return "/".join(parts)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = []
 
     def record(step: str, df: DataFrame) -> None:
-        steps.append((step, df.count(), ",".join(df.inputFiles()[:1]), None))
+        steps.append((step, df.count(), _folder(df), None))
 
     record("crawl_frontier", CJ.crawl_frontier(spark, data_dir))
     record("crawl_resume_queue", CJ.crawl_resume_queue(spark, data_dir))

@@ -32,7 +32,10 @@ def build_session(master: str | None = None, app_name: str = "courtline", **conf
         builder = builder.master(master)
     for key, value in {**SESSION_DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    if session.sparkContext.master.startswith("local"):
+        checkpoint_root(session)  # jobs may checkpoint before they write a table
+    return session
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -71,9 +74,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def snapshot_path(root: str, batch_id: int) -> str:
+    """A new folder for the snapshot of a micro-batch.
+
+    A batch that runs again after a crash gets another folder, so it neither
+    fails on what the first run left nor has to remove it.
+    """
+    return os.path.join(root, f"batch={batch_id:09d}-{uuid.uuid4().hex[:12]}")
+
+
 def latest_snapshot_path(spark: SparkSession, root: str) -> str:
-    """The newest ``batch=N`` folder written by a streaming job under ``root``."""
-    snaps = [d for d in list_children(spark, root) if d.startswith("batch=")]
-    if not snaps:
-        raise FileNotFoundError(f"no snapshot under {root}")
-    return os.path.join(root, snaps[-1])
+    """The newest snapshot under ``root`` that was written to its end."""
+    for name in reversed(list_children(spark, root)):
+        path = os.path.join(root, name)
+        if name.startswith("batch=") and "_SUCCESS" in list_children(spark, path):
+            return path
+    raise FileNotFoundError(f"no snapshot under {root}")

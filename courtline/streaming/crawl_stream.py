@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from courtline.operators import crawl as C
 from courtline.operators.pages import NONEMPTY
-from courtline.session import latest_snapshot_path, run_folder
-from courtline.sources.tables import PAGE_STORE_SCHEMA
+from courtline.session import latest_snapshot_path, run_folder, snapshot_path
+from courtline.sources.tables import PAGE_STORE_SCHEMA, stream_path
 
 
 def read_pages_stream(
@@ -63,7 +63,7 @@ def _fold_batch(state_root: str, out_root: str):
         C.page_links(pages, carry=("fetch_id",)).write.mode("append").parquet(link_path)
         fetches = spark.read.parquet(fetch_path)
         links = spark.read.schema(C.LINK_DDL + ", fetch_id bigint").parquet(link_path)
-        frontier_from_state(fetches, links).write.parquet(os.path.join(out_root, f"batch={batch_id:09d}"))
+        frontier_from_state(fetches, links).write.parquet(snapshot_path(out_root, batch_id))
 
     return run
 
@@ -100,4 +100,4 @@ def stream_crawl_frontier(
 
 def stream_crawl_frontier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page store of ``data_dir`` read as a stream; the final frontier."""
-    return stream_crawl_frontier(spark, data_dir, run_folder(spark, "stream_crawl_frontier"), "page_store.parquet")
+    return stream_crawl_frontier(spark, stream_path(data_dir, "page_store"), run_folder(spark, "stream_crawl_frontier"))

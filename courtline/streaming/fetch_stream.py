@@ -16,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.session import latest_snapshot_path, run_folder
-from courtline.sources.tables import FETCH_ATTEMPTS_SCHEMA
+from courtline.session import latest_snapshot_path, run_folder, snapshot_path
+from courtline.sources.tables import FETCH_ATTEMPTS_SCHEMA, stream_path
 
 
 def read_attempts_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_fetch_counts(
     out_root = os.path.join(work_dir, "counts")
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        roll_up(batch).write.parquet(os.path.join(out_root, f"batch={batch_id:09d}"))
+        roll_up(batch).write.parquet(snapshot_path(out_root, batch_id))
 
     query = (
         per_url_hours(read_attempts_stream(spark, source_dir, file_glob, files_per_batch))
@@ -63,4 +63,4 @@ def stream_fetch_counts(
 
 def stream_fetch_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempt log of ``data_dir`` read as a stream; the final hourly counts."""
-    return stream_fetch_counts(spark, data_dir, run_folder(spark, "stream_fetch_counts"), "fetch_attempts.parquet")
+    return stream_fetch_counts(spark, stream_path(data_dir, "fetch_attempts"), run_folder(spark, "stream_fetch_counts"))

@@ -16,7 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import games as G
-from courtline.session import latest_snapshot_path, run_folder
+from courtline.session import latest_snapshot_path, run_folder, snapshot_path
+from courtline.sources.tables import stream_path
 
 
 def stream_team_records(
@@ -45,7 +46,7 @@ def stream_team_records(
     out_root = os.path.join(work_dir, "standings")
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(os.path.join(out_root, f"batch={batch_id:09d}"))
+        batch.write.parquet(snapshot_path(out_root, batch_id))
 
     query = (
         standings.writeStream.outputMode("complete")
@@ -60,4 +61,4 @@ def stream_team_records(
 
 def stream_team_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team-game export of ``data_dir`` read as a stream; the final standings."""
-    return stream_team_records(spark, data_dir, run_folder(spark, "stream_team_records"), "team_games.parquet")
+    return stream_team_records(spark, stream_path(data_dir, "team_games"), run_folder(spark, "stream_team_records"))

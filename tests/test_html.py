@@ -72,3 +72,19 @@ def test_end_tag_outside_cell_scope_is_ignored():
     assert H.body_rows(H.first_tables(root, lambda i: True)["t"]) == [["1", "2"]]
     outer = H.first_by_id(root, "outer")
     assert [a.attrs["href"] for a in H.links(outer)] == ["/after"]
+
+
+def test_references_in_attributes_count_only_if_whole():
+    root = H.parse('<a href="?day=1&region=2&copy=3&amp;x=&lt;&#65;&copy&regular">x</a>')
+    assert [a.attrs["href"] for a in H.links(root)] == ["?day=1&region=2&copy=3&x=<A©&regular"]
+
+
+def test_slash_at_the_end_of_a_tag_closes_nothing():
+    root = H.parse("<div id=content><div class=filter/><div class='filter'/><a href=/foo/>f</a></div></div>")
+    assert [a.attrs["href"] for a in H.links(root)] == ["/foo/"]
+    assert len(H.link_scopes(root).filter) == 1
+
+
+def test_textarea_holds_text_and_no_links():
+    root = H.parse("<textarea><a href='/no'>no</a></textarea><a href='/yes'>yes</a>")
+    assert [a.attrs["href"] for a in H.links(root)] == ["/yes"]
