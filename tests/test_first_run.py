@@ -23,10 +23,10 @@ def folders(spark, data_root):
 
 def test_streams_read_tables_that_are_folders(spark, folders):
     frontier = crawl_stream.stream_crawl_frontier_job(spark, folders)
-    assert_same(frontier, crawl_jobs.plan_frontier(spark, folders).select(*frontier.columns).collect())
+    assert_same(frontier.collect(), crawl_jobs.plan_frontier(spark, folders).select(*frontier.columns).collect())
     assert fetch_stream.stream_fetch_counts_job(spark, folders).selectExpr("sum(attempts)").first()[0] == spark.read.parquet(f"{folders}/fetch_attempts.parquet").count()
     standings = records_stream.stream_team_records_job(spark, folders)
-    assert_same(standings, games_jobs.team_season_records(spark, folders).select(*standings.columns).collect())
+    assert_same(standings.collect(), games_jobs.team_season_records(spark, folders).select(*standings.columns).collect())
 
 
 def test_micro_batch_that_runs_twice_gives_the_same_frontier(spark, folders):
