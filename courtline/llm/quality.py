@@ -40,9 +40,12 @@ def lines_with_words(text: Column) -> Column:
 
 def windows_of(words: Column) -> Column:
     """A hash for each run of five words, in order."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
-    hashed = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
-    return F.when(F.size(words) >= WINDOW, hashed).otherwise(F.array().cast("array<bigint>"))
+
+    def runs(hashes: Column) -> Column:
+        last = F.slice(hashes, WINDOW, F.greatest(F.size(hashes) - WINDOW + 1, F.lit(0)))
+        return F.transform(last, lambda h, i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW - 1)], h))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
 def repeated_words(windows: Column) -> Column:
@@ -61,9 +64,9 @@ def repeated_words(windows: Column) -> Column:
             before, after = F.when(i > 0, F.get(found, i - 1)), F.get(found, i + 1)
             return F.coalesce(before["hash"] == x["hash"], F.lit(False)) | F.coalesce(after["hash"] == x["hash"], F.lit(False))
 
-        return F.array_sort(F.transform(F.filter(found, twice), lambda x: x["at"]))
+        return F.sort_array(F.transform(F.filter(found, twice), lambda x: x["at"]))
 
-    labelled = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    labelled = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     count = let(let(labelled, repeated), covered)
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(count)
 
