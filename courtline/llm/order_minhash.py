@@ -31,8 +31,6 @@ from courtline.llm.words import WordNumbers, shingles
 #: Coordinates of a sketch. Two texts that agree to 0.8 share one with probability 0.64, so miss all with 5e-6.
 SKETCH = 12
 MIN_SIMILARITY = 0.8
-#: Coordinates that a candidate pair must share; texts that agree to 0.8 fall short with probability 7e-5.
-MIN_SHARED = 3
 SEEDS = np.random.default_rng(20240501).integers(1, 2**63, (SKETCH, 2), np.uint64) | np.uint64(1)
 
 LAST = np.uint64(2**64 - 1)
@@ -131,21 +129,19 @@ def digest(words: np.ndarray) -> bytes:
 
 
 def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """``a`` and ``b``: each text with the leaders of its buckets, where enough of their sketches agrees."""
+    """``a`` and ``b``: each text with the leaders of its buckets."""
     drawn = distinct.select("doc_id", F.posexplode("sketch").alias("k", "value"))
     sizes = drawn.groupBy("k", "value").agg(F.count("*").alias("size")).where("size > 1")
     held = drawn.join(sizes, ["k", "value"])
     weight = held.groupBy("doc_id").agg(F.sum(F.log2("size")).alias("weight"))
-    held = distinct.join(weight, "doc_id").select("doc_id", "weight", "sketch", F.posexplode("sketch").alias("k", "value"))
-    least = lambda *order: F.min_by(F.struct("doc_id", "sketch"), F.struct(*order))
+    held = distinct.join(weight, "doc_id").select("doc_id", "weight", F.posexplode("sketch").alias("k", "value"))
+    least = lambda *order: F.min_by("doc_id", F.struct(*order))
     leaders = held.groupBy("k", "value").agg(
         F.array_distinct(F.array(least(-F.col("weight"), F.col("doc_id")), least(F.xxhash64("k", "doc_id"), F.col("doc_id")))).alias("leaders"), F.count("*").alias("size")
     )
-    pairs = held.select("k", "value", "doc_id", "sketch").join(leaders.where("size > 1").drop("size"), ["k", "value"])
-    pairs = pairs.select("doc_id", "sketch", F.explode("leaders").alias("leader")).where("doc_id != leader.doc_id")
-    shared = F.aggregate(F.zip_with("sketch", "leader.sketch", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    pairs = pairs.where(shared >= MIN_SHARED)
-    return pairs.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+    pairs = held.select("k", "value", "doc_id").join(leaders.where("size > 1").drop("size"), ["k", "value"])
+    pairs = pairs.select("doc_id", F.explode("leaders").alias("leader")).where("doc_id != leader")
+    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -87,6 +87,19 @@ def test_near_duplicates_equal_components_of_brute_force_links(spark, documents)
     assert found == {i: root(i) for i in ids}
 
 
+def test_near_duplicates_that_share_one_value_of_their_sketches(spark):
+    texts, base = [], " ".join(f"c{i}" for i in range(300))
+    held = lambda text: shingles(WordNumbers().of(text))
+    for seed in range(20_000):
+        other = edited(base.split(), 6, seed)
+        shared = (order_minhash.sketch(WordNumbers().of(base)) == order_minhash.sketch(WordNumbers().of(other))).sum()
+        if 1 <= shared <= 2 and order_minhash.similarity(held(base), held(other)) >= 0.8:
+            texts = [(1, base), (2, other)]
+            break
+    assert texts
+    assert {r.group_id for r in order_minhash.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()} == {1}
+
+
 def test_alignment_counts_runs_in_order():
     a = np.arange(100, dtype=np.uint64)
     moved = np.concatenate([a[50:], a[:50]])
