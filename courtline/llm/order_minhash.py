@@ -6,16 +6,19 @@ picks the two smallest labelled runs, and their hashes in text order are the
 coordinate's value.  Two texts agree on it only if they share both runs in the
 same order, so agreement follows edit similarity and not just shared content.
 
-Equal sketch values make a bucket.  Instead of comparing all pairs in a bucket,
-every member is compared with two leaders: the one whose sketch is the most
-common over all its buckets (the text that others were edited from), and one
-drawn by hash.  A candidate pair counts if the texts' runs, aligned in order
-within a band, agree to at least 0.8.  Groups are the connected components.
+Equal sketch values make a bucket.  Its members are compared with a few leaders
+first: the one whose sketch is the most common over all its buckets (the text
+that others were edited from), and one drawn by hash.  A candidate pair counts if
+the texts' runs, aligned in order within a band, agree to at least 0.8.  Groups
+are the connected components.  Buckets that still span several groups get more
+leaders, until they are one group or every member has led.  So no pair of a
+bucket is left out, and large groups of copies don't need all their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,10 @@ from courtline.llm.words import WordNumbers, shingles
 #: Coordinates of a sketch. Two texts that agree to 0.8 share one with probability 0.64, so miss all with 5e-6.
 SKETCH = 12
 MIN_SIMILARITY = 0.8
+#: Turns of the first round of leaders, and how many times more each next round has.
+FIRST_TURNS, MORE_TURNS = 2, 16
+#: Texts of a bucket that are compared at once, and places that a text's runs are counted in.
+BLOCK, COUNTS = 128, 256
 SEEDS = np.random.default_rng(20240501).integers(1, 2**63, (SKETCH, 2), np.uint64) | np.uint64(1)
 
 LAST = np.uint64(2**64 - 1)
@@ -106,42 +113,113 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id``, ``words_hash`` (equal for texts with the same words) and ``sketch`` of each document with words."""
+    """``doc_id``, ``words_hash`` (equal for texts with the same words), ``sketch`` and ``counts`` of each document with words."""
     ship_by_value(__name__)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
-            whole, found = [], []
+            whole, found, counts = [], [], []
             for t in batch.column(1):
                 words = numbers.of(t.as_py())
                 found.append(sketch(words).tolist())
                 whole.append(digest(words))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.binary()), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "words_hash", "sketch"])
+                counts.append(run_counts(words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(whole, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(counts, pa.binary())], names=["doc_id", "words_hash", "sketch", "counts"]
+            )
 
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")).where(F.col("doc_id").isNotNull())
     kind = docs.schema[doc_id].dataType.simpleString()
-    return rows.mapInArrow(draw, f"doc_id {kind}, words_hash binary, sketch array<long>").where(F.size("sketch") > 0)
+    return rows.mapInArrow(draw, f"doc_id {kind}, words_hash binary, sketch array<long>, counts binary").where(F.size("sketch") > 0)
 
 
 def digest(words: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(words.tobytes())
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """``a`` and ``b``: each text with the leaders of its buckets."""
+def run_counts(words: np.ndarray) -> bytes:
+    """How many of the text's runs fall into each of COUNTS places by their hash; 255 stands for more, too."""
+    runs = shingles(words)
+    places = labelled(runs) % np.uint64(COUNTS) if len(runs) else runs
+    return np.minimum(np.bincount(places.astype(np.int64), minlength=COUNTS), 255).astype(np.uint8).tobytes()
+
+
+def bucket_members(distinct: DataFrame) -> DataFrame:
+    """Each text's buckets that others are in too: ``k``, ``value``, ``size``, the text's ``turn`` to lead, and its ``group``: itself.
+
+    Turn 0 has the text whose sketch is the most common over all its buckets; the
+    others are drawn from 1 to the bucket's size.
+    """
     drawn = distinct.select("doc_id", F.posexplode("sketch").alias("k", "value"))
     sizes = drawn.groupBy("k", "value").agg(F.count("*").alias("size")).where("size > 1")
     held = drawn.join(sizes, ["k", "value"])
     weight = held.groupBy("doc_id").agg(F.sum(F.log2("size")).alias("weight"))
-    held = distinct.join(weight, "doc_id").select("doc_id", "weight", F.posexplode("sketch").alias("k", "value"))
-    least = lambda *order: F.min_by("doc_id", F.struct(*order))
-    leaders = held.groupBy("k", "value").agg(
-        F.array_distinct(F.array(least(-F.col("weight"), F.col("doc_id")), least(F.xxhash64("k", "doc_id"), F.col("doc_id")))).alias("leaders"), F.count("*").alias("size")
-    )
-    pairs = held.select("k", "value", "doc_id").join(leaders.where("size > 1").drop("size"), ["k", "value"])
-    pairs = pairs.select("doc_id", F.explode("leaders").alias("leader")).where("doc_id != leader")
-    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    held = held.join(weight, "doc_id")
+    first = held.groupBy("k", "value").agg(F.min_by("doc_id", F.struct(-F.col("weight"), "doc_id")).alias("first"))
+    turn = F.when(F.col("doc_id") == F.col("first"), 0).otherwise(1 + F.pmod(F.xxhash64("k", "doc_id"), "size"))
+    return held.join(first, ["k", "value"]).select("k", "value", "doc_id", "size", turn.alias("turn"), F.xxhash64("doc_id").alias("group"))
+
+
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, with their group."""
+    members = members.drop("group").join(groups.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
+    members = members.withColumn("group", F.xxhash64(F.coalesce("component", "doc_id"))).drop("component")
+    several = members.groupBy("k", "value").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    return members.join(several.select("k", "value"), ["k", "value"])
+
+
+def candidate_pairs(members: DataFrame, counts: DataFrame, low: int, high: int) -> DataFrame:
+    """``a`` and ``b``: texts of different groups with those that lead their buckets in the turns from ``low`` to below ``high``.
+
+    Who led before has been compared with all. Pairs whose run counts differ too
+    much for MIN_SIMILARITY are left out, which loses no link. A bucket is
+    compared in blocks, so that a large one is spread over tasks and its pairs
+    never become rows.
+    """
+    ship_by_value(__name__)
+    members = members.where(F.col("turn") >= low).join(counts, "doc_id")
+    block = F.pmod(F.xxhash64("doc_id", "k"), F.ceil(F.col("size") / BLOCK))
+    blocks = lambda rows, name: rows.groupBy("k", "value", block.alias(name)).agg(F.collect_list(F.struct("doc_id", "group", "turn", "counts")).alias(f"{name}_texts"))
+    both = blocks(members, "all").join(blocks(members.where(F.col("turn") < high), "leading"), ["k", "value"]).select("all_texts", "leading_texts")
+    kind = members.schema["doc_id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (ids, *texts), (leader_ids, *leaders) = map(block_columns, batch.columns)
+            found = [np.zeros((2, 0), np.int64)]
+            for (start, end), (first, last) in zip(pairwise(texts.pop()), pairwise(leaders.pop()), strict=True):
+                near = may_be_near(*[x[start:end] for x in texts], *[x[first:last] for x in leaders])
+                found.append(near + np.array([[start], [first]]))
+            at, leader_at = map(pa.array, np.concatenate(found, axis=1))
+            yield pa.RecordBatch.from_arrays([ids.take(at), leader_ids.take(leader_at)], names=["a", "b"])
+
+    pairs = both.mapInArrow(compare, f"a {kind}, b {kind}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def block_columns(blocks: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, groups, turns and run counts of all texts in the blocks, and where each block starts and the last ends."""
+    ids, groups, turns, counts = blocks.flatten().flatten()
+    ends = np.cumsum(blocks.value_lengths().to_numpy())
+    counts = np.frombuffer(b"".join(counts.to_pylist()), np.uint8).reshape(-1, COUNTS).astype(np.int16)
+    return ids, groups.to_numpy(), turns.to_numpy(), counts, np.concatenate([[0], ends])
+
+
+def may_be_near(groups: np.ndarray, turns: np.ndarray, counts: np.ndarray, leader_groups: np.ndarray, leader_turns: np.ndarray, leader_counts: np.ndarray) -> np.ndarray:
+    """Places of texts and of leaders that are in different groups, and whose counts allow MIN_SIMILARITY.
+
+    Texts with u runs in either and d of them in one only agree to at most
+    1 - d / u. The counts differ by no more than d, and u is half of d and of both lengths.
+    """
+    at, leader = np.nonzero((groups[:, None] != leader_groups) & (turns[:, None] >= leader_turns))
+    keep = [np.zeros(0, np.int64)]
+    for start in range(0, len(at), 4096):
+        x, y = counts[at[start : start + 4096]], leader_counts[leader[start : start + 4096]]
+        differ, most = np.abs(x - y).sum(axis=1), np.maximum(x, y).sum(axis=1)
+        keep.append(start + np.flatnonzero((differ <= (1 - MIN_SIMILARITY) * most + 1e-9) | (x == 255).any(axis=1) | (y == 255).any(axis=1)))
+    keep = np.concatenate(keep)
+    return np.stack([at[keep], leader[keep]])
 
 
 def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -164,6 +242,22 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataF
     return both.mapInArrow(check, f"a {kind}, b {kind}")
 
 
+def linked_groups(distinct: DataFrame, counts: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``id`` and ``component`` of every text with a link to another."""
+    members, groups, low, high = stored(bucket_members(distinct), "bucket-members"), None, 0, FIRST_TURNS
+    while True:
+        pairs = stored(candidate_pairs(members, counts, low, high), "candidate-pairs")
+        links = stored(verified(pairs, docs, doc_id, text), "links")
+        if groups is None:
+            groups = connected_components(links)
+        elif not links.isEmpty():
+            groups = connected_components(links.unionAll(groups.select("id", "component")))
+        low, high = high, high * MORE_TURNS
+        members = stored(still_apart(members, groups).where(F.col("size") >= low), "bucket-members")
+        if members.isEmpty():
+            return groups
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest id of the group, for every document.
 
@@ -173,8 +267,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     drawn = stored(sketches(docs, doc_id, text), "sketches")
     same = drawn.groupBy("words_hash").agg(F.min("doc_id").alias("first"), F.min_by("sketch", "doc_id").alias("sketch"))
     distinct = stored(same, "distinct-texts")
-    pairs = stored(candidate_pairs(distinct.select(F.col("first").alias("doc_id"), "sketch")), "candidate-pairs")
-    groups = connected_components(stored(verified(pairs, docs, doc_id, text), "links"))
+    groups = linked_groups(distinct.select(F.col("first").alias("doc_id"), "sketch"), drawn.select("doc_id", "counts"), docs, doc_id, text)
     members = drawn.select("doc_id", "words_hash").join(distinct.select("words_hash", "first"), "words_hash")
     members = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
     members = members.select(F.col("doc_id").alias("id"), F.coalesce("component", "first").alias("group"))

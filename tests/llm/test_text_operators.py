@@ -100,6 +100,23 @@ def test_near_duplicates_that_share_one_value_of_their_sketches(spark):
     assert {r.group_id for r in order_minhash.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()} == {1}
 
 
+def test_near_duplicates_inside_families_of_versions(spark):
+    chosen, versions = random.Random(5), [[f"v{i}" for i in range(300)]]
+    for i in range(1, 600):  # each edited from an earlier one
+        versions.append(edited(chosen.choice(versions), 4, i).split())
+    template = [f"t{i}" for i in range(300)]
+    for i in range(0, 600, 2):  # pairs of near copies that share most of their text with all the others
+        own = template + [f"o{i}.{j}" for j in range(100)]
+        versions += [own, edited(own, 5, i).split()]
+    texts = [" ".join(v) for v in versions]
+    held = [shingles(WordNumbers().of(t)) for t in texts]
+    found = {r.doc_id: r.group_id for r in order_minhash.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {found[i] for i in range(600)} == {0}
+    near = [i for i in range(600, 1200, 2) if order_minhash.similarity(held[i], held[i + 1]) >= 0.8]
+    assert len(near) > 250 and all(found[i] == found[i + 1] for i in near)
+    assert len({found[i] for i in near}) == len(near)
+
+
 def test_alignment_counts_runs_in_order():
     a = np.arange(100, dtype=np.uint64)
     moved = np.concatenate([a[50:], a[:50]])
