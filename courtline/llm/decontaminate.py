@@ -6,7 +6,8 @@ passage scores for an entry, divided by what the entry scores for itself.  So on
 threshold fits entries of any length.  Entries lie in blocks, and each term
 keeps its highest weight in each block.  Only blocks whose summed maxima reach
 the threshold are scored, which loses no entry.  An entry above the threshold is
-then checked against the document by runs of five words.
+then checked against the document by runs of five words.  A question counts
+without its answer, too.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ ENTRY_WORDS = 48
 #: Words in a passage, and from one passage's start to the next: every run of ENTRY_WORDS lies in one passage.
 PASSAGE_WORDS, PASSAGE_STEP = 128, 80
 BLOCK_ENTRIES = 8
-#: BM25 share from which an entry's item is checked, and share of the item's five-word runs that makes a match.
+#: BM25 share from which an entry's item is checked, and share of the five-word runs of the item, or of its question, that makes a match.
 MIN_SCORE, MIN_OVERLAP = 0.5, 0.8
 K1, B = 1.2, 0.75
 #: Characters of benchmark text in one index; a larger benchmark is searched in several passes.
@@ -64,9 +65,12 @@ class BenchmarkIndex:
             words = numbers.of(text)
             if len(words) < 5:
                 continue  # too short to tell from ordinary prose
-            for start in range(0, max(1, len(words) - ENTRY_WORDS // 2), ENTRY_WORDS // 2):
-                entries.append(words[start : start + ENTRY_WORDS])
-                self.owner.append(len(self.items))
+            question = numbers.of(question_and_answer(text)[0])
+            for part in (words, question)[: 1 + (5 <= len(question) < len(words))]:
+                for start in range(0, max(1, len(part) - ENTRY_WORDS // 2), ENTRY_WORDS // 2):
+                    if part is words or start + ENTRY_WORDS > len(part):  # the question's other entries are the whole item's, too
+                        entries.append(part[start : start + ENTRY_WORDS])
+                        self.owner.append(len(self.items))
             self.items.append(item_id)
             self.runs.append((np.unique(shingles(self.hashes.of(text))), *parts))
         self.owner = np.array(self.owner, np.int64)
@@ -166,7 +170,7 @@ class BenchmarkIndex:
         here, out = np.unique(shingles(self.hashes.of(text))), []
         for k in sorted(items):
             shares = [float((here[np.minimum(np.searchsorted(here, part), len(here) - 1)] == part).mean()) if len(part) else 0.0 for part in self.runs[k]]
-            if shares[0] >= MIN_OVERLAP:
+            if max(shares[:2]) >= MIN_OVERLAP:  # a question gives the item away without its answer
                 out.append((self.items[k], *shares))
         return out
 

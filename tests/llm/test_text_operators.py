@@ -52,6 +52,17 @@ def test_benchmark_search_of_odd_rows(spark):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_search_finds_a_question_without_its_answer(spark):
+    rows = []
+    for i, (asked, answered) in enumerate([(12, 30), (60, 40), (30, 200), (100, 5)]):
+        rows.append((i, " ".join(f"q{i}.{k}" for k in range(asked)), " ".join(f"a{i}.{k}" for k in range(answered))))
+    items = spark.createDataFrame([(i, f"{q}\n{a}") for i, q, a in rows], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"some words before {q} and some after") for i, q, _ in rows] + [(9, rows[1][2])], "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found) == [(i, i, 1.0, 0.0) for i in range(4)]
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [9]
+
+
 def edited(words, edits, seed):
     chosen, out = random.Random(seed), list(words)
     for _ in range(edits):
