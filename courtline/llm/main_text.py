@@ -4,6 +4,8 @@ Every paragraph gives points for its length and its commas, less the share of
 its text that is links, to the elements around it: all to the nearest, less to
 those further out.  The element with the most points holds the article, and
 siblings with a fair share of its points, or that read like prose, belong to it.
+Without an <article> element, so does every sibling that holds prose and isn't
+mostly links.
 Menus, forms, adverts and the like are left out before that.
 """
 
@@ -186,6 +188,17 @@ class Page:
         for element in {e for e in (*score, *prose) if self.parents[e] == parent and e != best}:
             if score.get(element, 0) >= enough or element in prose and self.tags[element] in PARAGRAPHS:
                 kept.append((element, self.ends[element]))
+        if self.tags[best] != "article":  # nothing marks where the article ends, so all prose beside it counts
+            known = {e for e, _ in kept}
+            beside = [e for e, p in enumerate(self.parents) if p == parent and e not in known]
+            letters, linked, with_prose = Counter(), Counter(), set()
+            for element, text, in_links in self.blocks:
+                if (i := bisect(beside, element)) and element < self.ends[beside[i - 1]]:
+                    letters[beside[i - 1]] += len(text)
+                    linked[beside[i - 1]] += in_links
+                    if element in prose:
+                        with_prose.add(beside[i - 1])
+            kept += [(e, self.ends[e]) for e in with_prose if linked[e] <= letters[e] / 2]
         kept.sort()  # siblings, so none holds another
         starts = [a for a, _ in kept]
         return [text for element, text, _ in self.blocks if (i := bisect(starts, element)) and element < kept[i - 1][1]]

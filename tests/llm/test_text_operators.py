@@ -28,6 +28,14 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
         main_text.with_main_text(spark.createDataFrame([(1, "", "")], "id long, html string, text string"))
 
 
+def test_main_text_keeps_short_sections_of_pages_without_article():
+    long = "".join(f"<p>Paragraph {i}, which is long, has commas, and goes on {'and on ' * 30}</p>" for i in range(10))
+    menu = "<section>" + "<p><a href=x>Another page of the site</a></p>" * 3 + "</section>"
+    page = f"<body><div><section>{long}</section><section><div><p>One short paragraph.</p></div></section>{menu}</div>"
+    found = main_text.main_text(page).split("\n\n")
+    assert len(found) == 11 and found[-1] == "One short paragraph."
+
+
 def runs(text):
     return set(shingles(WordNumbers().of(text)).tolist())
 
