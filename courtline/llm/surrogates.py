@@ -29,20 +29,28 @@ TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame",
 
 _NAME = r"\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_HEX4 = "[0-9a-fA-F]{1,4}"
+#: How access keys of common services start.
+_KEY_HEAD = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|sk-|[sr]k_(?:live|test)_|xox[abprs]-"
 #: Every pattern starts where a word does, and first looks at one character to fail early.
 PATTERNS = {
+    "key block": r"(?=-)-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[0-9A-Za-z+/=\s:,-]{1,20000}?-----END [A-Z ]{0,30}PRIVATE KEY-----",
+    "web token": r"(?=e)eyJ[0-9A-Za-z_-]{5,}+[.][0-9A-Za-z_-]{5,}+[.][0-9A-Za-z_-]{10,}+",
+    "access key": rf"(?=[Agsrx])(?:{_KEY_HEAD})[0-9A-Za-z_-]{{16,255}}(?![\p{{L}}\p{{N}}])",
+    "ipv6": rf"(?=[0-9a-fA-F:])(?:(?:{_HEX4}:){{7}}{_HEX4}|(?:{_HEX4}:){{1,6}}(?::{_HEX4}){{1,6}}|::(?:{_HEX4}:){{0,6}}{_HEX4})(?![\p{{L}}\p{{N}}:]|[.][0-9])",
     "ip": r"(?=[0-9])(?<![.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])[.]){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|[.][0-9])",
     "phone": r"(?=[+(])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9]|[.][0-9])",
     "ssn": r"(?=[0-9])(?<!-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?=[0-9])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}]|[.][0-9])",
-    "secret": r"(?=[0-9a-fA-F])(?=[a-fA-F]{0,127}[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",
+    "secret": r"(?=[0-9a-fA-F])(?=[a-fA-F]{0,127}[0-9])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "iban": r"(?=[A-Z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "national phone": r"(?=[0-9])(?:[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9]{2,4}[ -][0-9]{3,4}[ -]?[0-9]{3,4})(?![\p{L}\p{N}]|[.-][0-9])",
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}[.]){1,8}\p{L}{2,24}",
     "name": rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})[.]? {_NAME}(?: {_NAME})?|(?:{_GIVEN}) {_NAME})(?![\p{{L}}\p{{N}}])",
 }
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
-#: What every text with an entity has: a digit, an at sign, or the start of a name.
-HINT = rf"[0-9@]|(?=\p{{Lu}})(?:{'|'.join(TITLES)}|{_GIVEN})[.]? \p{{Lu}}"
+#: What every text with an entity has: a digit, an at sign, two colons, or the start of a name.
+HINT = rf"[0-9@]|::|(?=\p{{Lu}})(?:{'|'.join(TITLES)}|{_GIVEN})[.]? \p{{Lu}}"
 
 
 #: Characters that change places only with each other.
@@ -51,6 +59,11 @@ CLASSES = [
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
 ]
 HEX = "0123456789abcdef"
+#: What is kept at the start of a value, and at its end.
+HEAD = rf"^(?:{_KEY_HEAD}|eyJ|-----BEGIN [A-Z ]+-----|[+][0-9]{{1,3}}(?=[ .(-])|[A-Z]{{2}}(?=[0-9]{{2}}))"
+TAIL = "-----END [A-Z ]+-----$"
+#: Characters before another that its distance depends on, at most; so long keys don't take the square of their length.
+MOST_BEFORE = 256
 
 
 def _draw(key: str, what: Column) -> Column:
@@ -71,7 +84,7 @@ def _moved(value: Column, key: str, classes: list[str]) -> Column:
     """
 
     def move(char: Column, i: Column) -> Column:
-        before = F.regexp_replace(F.lower(F.substring(value, F.lit(1), i)), r"[^\p{L}\p{N}]", "")
+        before = F.regexp_replace(F.lower(F.substring(value, F.greatest(i - MOST_BEFORE, F.lit(0)) + 1, F.least(i, F.lit(MOST_BEFORE)))), r"[^\p{L}\p{N}]", "")
         out = F.when(F.lit(False), char)
         for members in classes:
             place = F.instr(F.lit(members), char)
@@ -129,18 +142,20 @@ def surrogate(value: Column, key: str) -> Column:
     """The replacement of one detected value, by its type.
 
     Kept as they are: an address's top-level domain, a phone number's country
-    code, an account number's country, and forms of address.
+    code, an account number's country, how a service's keys start, the frame of a
+    key block, and forms of address.
     """
-    rest_after = lambda head: let(head, lambda h: F.concat(h, _moved(F.substring(value, F.char_length(h) + 1, F.char_length(value)), key, CLASSES)))
+    head, tail = F.regexp_extract(value, HEAD, 0), F.regexp_extract(value, TAIL, 0)
+    between = F.substring(value, F.char_length(head) + 1, F.char_length(value) - F.char_length(head) - F.char_length(tail))
     before_domain = F.regexp_extract(value, r"^(.*)[.]", 1)
     hexes = let(_moved(F.lower(value), key, [HEX]), lambda m: F.when(value == F.upper(value), F.upper(m)).otherwise(m))
     return (
         F.when(F.contains(value, F.lit("@")), F.concat(_moved(before_domain, key, CLASSES), F.substring(value, F.char_length(before_domain) + 1, F.char_length(value))))
         .when(value.rlike("^[0-9a-fA-F]{32,}$"), hexes)
         .when(value.rlike(r"^[0-9]{1,3}([.][0-9]{1,3}){3}$"), _ip(value, key))
-        .when(value.rlike(r"^[0-9][0-9 -]{12,}$"), _card(value, key))
-        .when(value.rlike(r"^[+][0-9]"), rest_after(F.regexp_extract(value, r"^[+][0-9]{1,3}(?=[ .(-])", 0)))
-        .when(value.rlike(r"^[A-Z]{2}[0-9]{2}"), rest_after(F.substring(value, 1, 2)))
+        .when(value.rlike("^[0-9a-fA-F:]*:[0-9a-fA-F:]*$"), hexes)
+        .when(value.rlike(r"^[0-9](?:[ -]?[0-9]){12,}$"), _card(value, key))
+        .when(value.rlike(HEAD), F.concat(head, let(between, lambda v: _moved(v, key, CLASSES)), tail))
         .when(value.rlike(r"^\p{L}"), _name(value, key))
         .otherwise(_moved(value, key, CLASSES))
     )
