@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import byte_bpe, decontaminate, line_dedup, main_text, order_minhash, quality, surrogates, token_counts, token_files, url_filter
+from courtline.llm import (
+    byte_bpe,
+    decontaminate,
+    line_dedup,
+    main_text,
+    order_minhash,
+    quality,
+    quality_trees,
+    ranked_search,
+    surrogates,
+    token_counts,
+    token_files,
+    url_filter,
+    vector_codes,
+)
 
 #: By host and path: what is allowed or blocked whatever the blocklist says; the longest rule wins.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -79,3 +93,18 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has for a unigram tokenizer with the piece vocabulary and its scores."""
     return token_counts.token_counts(_table(spark, folder, "documents"), *token_counts.read_pieces(tokenizer_file("piece_bpe_32k.model")))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of four bytes, and what the code loses."""
+    return vector_codes.code_report(_table(spark, folder, "embeddings"))
+
+
+def learned_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality as learned from the labelled ones."""
+    return quality_trees.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
