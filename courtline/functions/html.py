@@ -9,8 +9,8 @@ Two things are read from the tree:
 
 * links: every ``a`` element with an ``href``, in document order, with flags
   for the page regions the crawl follows;
-* tables: the first table carrying each wanted id, as rows of cell texts with
-  spanning cells copied into every column they cover.
+* tables: every table, as rows of cell texts with spanning cells copied into
+  every column they cover.
 
 This is a per-row helper for ``mapInArrow`` tasks; all joins, grouping and
 de-duplication around it are Spark jobs.
@@ -41,7 +41,6 @@ CLOSES_P = frozenset(
     ).split()
 )
 _HIDDEN = re.compile(r"display:\s*none")
-_SPACES = re.compile(r"[\r\n]+|\s{2,}")
 
 
 @dataclass(eq=False)
@@ -98,11 +97,12 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"  # comment, possibly unterminated
     r"|<![^>]*>|<\?[^>]*>"  # declarations and processing instructions
     r"|</([A-Za-z][^\s/>]*)[^>]*>"  # end tag
-    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",  # start tag and its attributes
+    # start tag and its attributes; a quote opens a value only right after "="
+    r"|<([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)>",
     re.S,
 )
 _ATTR = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_RAW_TEXT = ("script", "style", "textarea")
+_RAW_TEXT = frozenset("iframe noembed noframes script style textarea title xmp".split())
 
 
 _REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?!=)))")
@@ -175,9 +175,11 @@ class _TreeBuilder:
         return -1
 
     def _pop_to(self, i: int) -> None:
-        n = len(self.elements)
-        for el in self.stack[i:]:
-            el.end = n
+        for el in reversed(self.stack[i:]):
+            if el.tag == "template":  # what it holds is no part of the page
+                del self.elements[el.order + 1 :]
+                el.children.clear()
+            el.end = len(self.elements)
         del self.stack[i:]
 
     # -- parser callbacks ----------------------------------------------------
@@ -282,11 +284,6 @@ def link_scopes(root: Element) -> LinkScopes:
     )
 
 
-def clean_text(s: str) -> str:
-    """Cell text as a table reader gives it: trimmed, runs of space made one."""
-    return _SPACES.sub(" ", s.strip())
-
-
 def _span(el: Element, name: str) -> int:
     try:
         return max(1, int(el.attrs.get(name, "1") or 1))
@@ -325,7 +322,7 @@ def _expand(rows: list[list[tuple[str, int, int]]]) -> list[list[str]]:
 
 @dataclass(frozen=True)
 class Table:
-    """Header row and numbered rows (body, then footer) of cell texts."""
+    """Header row, body rows and footer rows of cell texts, trimmed at both ends."""
 
     header: list[str]
     body: list[list[str]]
@@ -345,58 +342,25 @@ def _rows(section: Element) -> list[Element]:
 
 def _cells(row: Element) -> list[tuple[str, int, int]]:
     return [
-        (clean_text(c.text(skip_hidden=True)), _span(c, "colspan"), _span(c, "rowspan"))
+        (c.text(skip_hidden=True).strip(), _span(c, "colspan"), _span(c, "rowspan"))
         for c in row.children
         if isinstance(c, Element) and c.tag in CELLS and not c.hidden
     ]
 
 
 def read_table(table: Element) -> Table:
-    """Rows of one table after dropping decoration rows (``over_header``,
-    ``thead`` classes).  Without a ``thead``, leading rows made only of header
-    cells are the header."""
-    head: list[Element] = []
-    body: list[Element] = []
-    foot: list[Element] = []
-    for part in table.children:
-        if not isinstance(part, Element) or part.hidden:
-            continue
-        if part.tag == "thead":
-            head += _rows(part)
-        elif part.tag == "tbody":
-            body += _rows(part)
-        elif part.tag == "tfoot":
-            foot += _rows(part)
-        elif part.tag == "tr" and not (part.classes & _DROPPED_ROWS):
-            body.append(part)
-    if not head:
-        while body and all(
-            c.tag == "th" for c in body[0].children if isinstance(c, Element) and c.tag in CELLS
-        ) and any(isinstance(c, Element) and c.tag in CELLS for c in body[0].children):
-            head.append(body.pop(0))
-    header_rows = _expand([_cells(r) for r in head])
-    return Table(
-        header_rows[-1] if header_rows else [],
-        _expand([_cells(r) for r in body]),
-        _expand([_cells(r) for r in foot]),
-    )
-
+    """The first row of the table's head, and all rows of its bodies and footers.
 
-def body_rows(table: Element) -> list[list[str]]:
-    """Rows of the table's body sections only, decoration rows dropped."""
-    rows: list[Element] = []
+    Decoration rows (class ``over_header`` or ``thead``) are dropped first.
+    """
+    rows: dict[str, list[Element]] = {"thead": [], "tbody": [], "tfoot": []}
     for part in table.children:
-        if isinstance(part, Element) and part.tag == "tbody":
-            rows += _rows(part)
-    return _expand([_cells(r) for r in rows])
+        if isinstance(part, Element) and part.tag in rows and not part.hidden:
+            rows[part.tag] += _rows(part)
+    head, body, foot = (_expand([_cells(r) for r in part]) for part in rows.values())
+    return Table(head[0] if head else [], body, foot)
 
 
-def first_tables(root: Element, wanted) -> dict[str, Element]:
-    """The first table for each id accepted by ``wanted``."""
-    found: dict[str, Element] = {}
-    for el in root.iter():
-        if el.tag == "table":
-            ident = el.id
-            if ident is not None and ident not in found and wanted(ident):
-                found[ident] = el
-    return found
+def tables(root: Element) -> list[Element]:
+    """``table`` elements, in document order."""
+    return [e for e in root.iter() if e.tag == "table"]

@@ -1,8 +1,7 @@
 """Box-score pages to rows: line scores, player rows, team summaries and games.
 
 Each stored score page is parsed once, in a ``mapInArrow`` task, into one row
-holding its navigation links and its wanted tables (the line score and every
-``box-{team}-game-{basic|advanced}`` table) as arrays of cell texts.  From that
+holding its navigation links and its tables as arrays of cell texts.  From that
 row on, everything is Spark SQL: page-level checks use array functions on the
 row itself, player rows come from ``posexplode``, team totals and maxima are one
 grouped aggregate, and the two rows of a game come from one more aggregate per
@@ -12,7 +11,6 @@ no self-join.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,83 +24,56 @@ from courtline.functions.workers import ship_by_value
 
 ship_by_value(__name__)
 
-LINE_SCORE = "line_score"
-BOX_TABLE = re.compile(r"^box-.+-game-(basic|advanced)$")
 BOX_ID_SQL = "^box-(.+)-game-(basic|advanced)$"
 
-_TABLE = pa.struct(
-    [
-        ("table_id", pa.string()),
-        ("n_rows", pa.int32()),
-        ("header", pa.list_(pa.string())),
-        ("rows", pa.list_(pa.list_(pa.string()))),
-    ]
-)
+_ROWS = pa.list_(pa.list_(pa.string()))
+_TABLE = pa.struct([("id", pa.string()), ("header", pa.list_(pa.string())), ("body", _ROWS), ("footer", _ROWS)])
 PARSED_SCHEMA = pa.schema(
-    [
-        ("kind", pa.string()),
-        ("page_key", pa.string()),
-        ("fetch_id", pa.int64()),
-        ("nav", pa.list_(pa.string())),
-        ("tables", pa.list_(_TABLE)),
-    ]
+    [("page_key", pa.string()), ("fetch_id", pa.int64()), ("nav_links", pa.list_(pa.string())), ("tables", pa.list_(_TABLE))]
 )
 PARSED_DDL = (
-    "kind string, page_key string, fetch_id long, nav array<string>, "
-    "tables array<struct<table_id: string, n_rows: int, header: array<string>, rows: array<array<string>>>>"
+    "page_key string, fetch_id long, nav_links array<string>, "
+    "tables array<struct<id: string, header: array<string>, body: array<array<string>>, footer: array<array<string>>>>"
 )
 
 
-def _wanted(ident: str) -> bool:
-    return ident == LINE_SCORE or bool(BOX_TABLE.match(ident))
-
-
 def _score_task(batches):
     for batch in batches:
-        out = {name: [] for name in PARSED_SCHEMA.names}
-        cols = [batch.column(c).to_pylist() for c in ("kind", "page_key", "fetch_id", "html")]
-        for kind, key, fetch_id, page in zip(*cols):
+        out = []
+        for key, fetch_id, page in zip(*(c.to_pylist() for c in batch.columns)):
             root = H.parse(page)
-            nav_el = H.first_by_id(root, "bottom_nav_container")
-            nav = [a.attrs["href"] for a in H.links(nav_el)] if nav_el is not None else []
-            tables = []
-            for ident, el in H.first_tables(root, _wanted).items():
-                if ident == LINE_SCORE:
-                    rows, header = H.body_rows(el), []
-                else:
-                    t = H.read_table(el)
-                    rows, header = t.body + t.footer, t.header
-                tables.append({"table_id": ident, "n_rows": len(rows), "header": header, "rows": rows})
-            out["kind"].append(kind)
-            out["page_key"].append(key)
-            out["fetch_id"].append(fetch_id)
-            out["nav"].append(nav)
-            out["tables"].append(tables)
-        yield pa.RecordBatch.from_pydict(out, schema=PARSED_SCHEMA)
+            nav = H.first_by_id(root, "bottom_nav_container")
+            tables = [{"id": el.id, **vars(H.read_table(el))} for el in H.tables(root)]
+            links = [a.attrs["href"] for a in H.links(nav)] if nav is not None else []
+            out.append({"page_key": key, "fetch_id": fetch_id, "nav_links": links, "tables": tables})
+        yield pa.RecordBatch.from_pylist(out, schema=PARSED_SCHEMA)
 
 
 def parse_score_pages(pages: DataFrame) -> DataFrame:
-    """One row per stored score page: navigation hrefs and wanted tables.
+    """One row per stored score page: the links of its bottom navigation and all its tables."""
+    return pages.where("kind = 'score'").select("page_key", "fetch_id", "html").mapInArrow(_score_task, PARSED_DDL)
+
 
-    The per-page derived columns are added here in SQL: ``game_id``, the line
-    score rows, the two team codes, ``season`` from the navigation and
-    ``date`` from the key.
+def score_pages(parsed: DataFrame) -> DataFrame:
+    """Parsed pages as the box-score operators read them.
+
+    ``tables`` holds the first table of each wanted id, with body and footer as one
+    list of rows; the line score has body rows only. ``season`` is from the
+    navigation, ``date`` and ``game_id`` are from the key.
     """
-    parsed = pages.where("kind = 'score'").select("kind", "page_key", "fetch_id", "html").mapInArrow(
-        _score_task, PARSED_DDL
-    )
+    wanted = f"t.id IS NOT NULL AND (t.id = 'line_score' OR t.id RLIKE '{BOX_ID_SQL}') AND array_position(tables.id, t.id) = i + 1"
+    rows = "IF(t.id = 'line_score', t.body, concat(t.body, t.footer))"
     return sql(
         parsed,
-        "SELECT page_key, fetch_id, nav, tables, "
-        "endswith(page_key, 'html') AS is_html, "
+        "SELECT page_key, fetch_id, nav_links, endswith(page_key, 'html') AS is_html, "
         "regexp_replace(page_key, '[.]html$', '') AS game_id, "
-        "try_element_at(filter(tables, t -> t.table_id = 'line_score'), 1) AS line, "
-        "try_cast(substring_index(substring_index(try_element_at(nav, 2), '/', -1), '_', 1) AS INT) AS season, "
-        "try_to_date(substring(page_key, 1, 8), 'yyyyMMdd') AS date "
+        "try_cast(substring_index(substring_index(try_element_at(nav_links, 2), '/', -1), '_', 1) AS INT) AS season, "
+        "try_to_date(substring(page_key, 1, 8), 'yyyyMMdd') AS date, "
+        f"transform(filter(tables, (t, i) -> {wanted}), "
+        f"t -> struct(t.id AS table_id, size({rows}) AS n_rows, t.header AS header, {rows} AS rows)) AS tables "
         "FROM {df}",
-    ).selectExpr(
-        "*",
-        "transform(coalesce(line.rows, array()), r -> trim(try_element_at(r, 1))) AS teams",
+    ).selectExpr("*", "try_element_at(filter(tables, t -> t.table_id = 'line_score'), 1) AS line").selectExpr(
+        "*", "transform(coalesce(line.rows, array()), r -> trim(try_element_at(r, 1))) AS teams"
     )
 
 

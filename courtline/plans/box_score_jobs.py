@@ -9,21 +9,33 @@ from pyspark.sql import functions as F
 
 from courtline.operators import box_scores as B
 from courtline.operators import pages as PG
-from courtline.session import run_folder
-from courtline.sources.tables import read_page_store
+from courtline.session import run_folder, shared_table
+from courtline.sources.tables import read_page_store, table_path
+
+
+def stored_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored score page's navigation links and tables, parsed once and written for all box-score jobs."""
+    pages = read_page_store(spark, data_dir).where("kind = 'score'")
+    return shared_table(
+        spark, "parsed_score_pages", table_path(data_dir, "page_store"), lambda: B.parse_score_pages(PG.canonical_pages(pages))
+    )
 
 
 def parsed_score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored score pages, each parsed once into navigation links and tables."""
-    return B.parse_score_pages(PG.canonical_pages(read_page_store(spark, data_dir).where("kind = 'score'")))
+    """The written parse of the pages whose key ends with ``html``."""
+    return stored_parse(spark, data_dir).where("endswith(page_key, 'html')")
+
+
+def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.score_pages(stored_parse(spark, data_dir))
 
 
 def line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.line_scores(parsed_score_pages(spark, data_dir))
+    return B.line_scores(score_pages(spark, data_dir))
 
 
 def box_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.box_score_rows(parsed_score_pages(spark, data_dir))
+    return B.box_score_rows(score_pages(spark, data_dir))
 
 
 def team_stat_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,21 +43,16 @@ def team_stat_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stat_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.stat_schema_table(spark, B.stat_schema(parsed_score_pages(spark, data_dir)))
+    return B.stat_schema_table(spark, B.stat_schema(score_pages(spark, data_dir)))
 
 
 def score_page_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.score_page_meta(parsed_score_pages(spark, data_dir))
-
-
-def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parse, checkpointed, for jobs that read it more than once."""
-    return parsed_score_pages(spark, data_dir).checkpoint(eager=True)
+    return B.score_page_meta(score_pages(spark, data_dir))
 
 
 def score_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that cannot give two valid team-game rows, written to a quarantine table."""
-    parsed = _parsed_once(spark, data_dir)
+    parsed = score_pages(spark, data_dir)
     rejects = (
         B.with_reject_reason(parsed, B.stat_schema(parsed))
         .where("reason IS NOT NULL")
@@ -58,7 +65,7 @@ def score_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team-game table built from the stored box scores."""
-    parsed = _parsed_once(spark, data_dir)
+    parsed = score_pages(spark, data_dir)
     return B.pages_to_games(parsed, B.stat_schema(parsed))
 
 
@@ -87,7 +94,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = PG.stored_keys(store).groupBy("kind").agg(F.count(F.lit(1)).alias("stored"))
     empty = PG.empty_fetch_keys(store).groupBy("kind").agg(F.count(F.lit(1)).alias("empty_keys"))
-    parsed = _parsed_once(spark, data_dir)
+    parsed = score_pages(spark, data_dir)
     schema = B.stat_schema(parsed)
     games = B.pages_to_games(parsed, schema).agg(F.count_distinct("game_id").alias("parsed"))
     rejected = B.with_reject_reason(parsed, schema).where("reason IS NOT NULL").agg(F.count(F.lit(1)).alias("rejected"))
@@ -108,7 +115,7 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.player_rows(parsed_score_pages(spark, data_dir))
+    return B.player_rows(score_pages(spark, data_dir))
 
 
 def player_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +144,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str, lg_k: int = 16)
     Each game's names become one mergeable HLL sketch; the per-team-season
     step counts games and unions the sketches.
     """
-    rows = B.box_rows_with_season(parsed_score_pages(spark, data_dir)).where(
+    rows = B.box_rows_with_season(score_pages(spark, data_dir)).where(
         "kind = 'basic' AND row_idx < n_rows - 1"
     )
     per_game = rows.groupBy("team", "season", "game_id").agg(

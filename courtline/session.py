@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,6 +65,31 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "courtline", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+#: Tables that this process wrote for later jobs: (application, name, source, its version) to their folder.
+_SHARED: dict[tuple[str, str, str, str], str] = {}
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added to, removed from or replaced in ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = fs.getContentSummary(p)
+    return f"{fs.getFileStatus(p).getModificationTime()}-{content.getFileCount()}-{content.getLength()}"
+
+
+def shared_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` derives from the files at ``source``, written once for all jobs of the application.
+
+    It is built anew when the source has changed or the written table is gone.
+    """
+    key = spark.sparkContext.applicationId, name, source, file_version(spark, source)
+    if key not in _SHARED or "_SUCCESS" not in list_children(spark, _SHARED[key]):
+        path = run_folder(spark, name)
+        build().write.parquet(path)
+        _SHARED[key] = path
+    return spark.read.parquet(_SHARED[key])
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries in a folder on any Hadoop file system; [] if absent."""
     jvm = spark.sparkContext._jvm

@@ -3,10 +3,14 @@
 from courtline.functions import html as H
 
 
+def table(root, ident):
+    """The first table with an id."""
+    return H.read_table(next(t for t in H.tables(root) if t.id == ident))
+
+
 def test_unclosed_cells_and_rows_are_closed():
     root = H.parse("<table id='t'><tr><td>1<td>2<tr><td>3<td>4</table>")
-    t = H.first_tables(root, lambda i: True)["t"]
-    assert H.body_rows(t) == [["1", "2"], ["3", "4"]]
+    assert table(root, "t").body == [["1", "2"], ["3", "4"]]
 
 
 def test_comments_hold_no_links_or_tables():
@@ -14,7 +18,7 @@ def test_comments_hold_no_links_or_tables():
            "<table id='line_score'><tbody><tr><td>new</td></tr></tbody></table><a href='/y'>y</a>"
     root = H.parse(page)
     assert [a.attrs["href"] for a in H.links(root)] == ["/y"]
-    assert H.body_rows(H.first_tables(root, lambda i: True)["line_score"]) == [["new"]]
+    assert table(root, "line_score").body == [["new"]]
 
 
 def test_character_references_in_href_are_decoded_and_case_kept():
@@ -43,15 +47,17 @@ def test_decoration_rows_dropped_and_spans_filled():
         "<tr><th>P3</th><td colspan=2>Did Not Play</td></tr></tbody>"
         "<tfoot><tr><th>Team Totals</th><td>240</td><td>98</td></tr></tfoot></table>"
     )
-    t = H.read_table(H.first_tables(H.parse(page), lambda i: True)["box-AAA-game-basic"])
+    t = table(H.parse(page), "box-AAA-game-basic")
     assert t.header == ["Starters", "MP", "PTS"]
     assert t.body == [["P1", "34:12", "58"], ["P3", "Did Not Play", "Did Not Play"]]
     assert t.footer == [["Team Totals", "240", "98"]]
 
 
-def test_header_from_leading_header_cells_without_thead():
-    t = H.read_table(H.parse("<table id='x'><tr><th>a</th><th>b</th></tr><tr><td>1</td><td>2</td></tr></table>").children[0])
-    assert t.header == ["a", "b"] and t.body == [["1", "2"]]
+def test_only_the_first_row_of_the_head_is_the_header():
+    page = "<table id='x'><thead><tr><th>a</th></tr><tr><th>b</th></tr></thead><tr><th>c</th></tr></table><table></table>"
+    with_head, empty = map(H.read_table, H.tables(H.parse(page)))
+    assert with_head.header == ["a"] and with_head.body == [["c"]]
+    assert (empty.header, empty.body, empty.footer) == ([], [], [])
 
 
 def test_rowspan_copies_down_and_hidden_cells_skipped():
@@ -60,16 +66,15 @@ def test_rowspan_copies_down_and_hidden_cells_skipped():
     assert t.body == [["a", "b"], ["a", "c"]]
 
 
-def test_first_table_per_id_wins_and_whitespace_collapses():
-    page = "<table id='t'><tr><td>  x \n\n y </td></tr></table><table id='t'><tr><td>later</td></tr></table>"
-    tables = H.first_tables(H.parse(page), lambda i: True)
-    assert H.body_rows(tables["t"]) == [["x y"]]
+def test_cell_texts_are_trimmed_at_both_ends_only():
+    root = H.parse("<table id='t'><tr><td>  x \n\n y </td><td> </td></tr></table><table id='t'><tr><td>later</td></tr></table>")
+    assert [H.read_table(t).body for t in H.tables(root)] == [[["x \n\n y", ""]], [["later"]]]
 
 
 def test_end_tag_outside_cell_scope_is_ignored():
     page = "<div id='outer'><table id='t'><tr><td>1</div><td>2</td></tr></table><a href='/after'>a</a></div>"
     root = H.parse(page)
-    assert H.body_rows(H.first_tables(root, lambda i: True)["t"]) == [["1", "2"]]
+    assert table(root, "t").body == [["1", "2"]]
     outer = H.first_by_id(root, "outer")
     assert [a.attrs["href"] for a in H.links(outer)] == ["/after"]
 
@@ -88,3 +93,16 @@ def test_slash_at_the_end_of_a_tag_closes_nothing():
 def test_textarea_holds_text_and_no_links():
     root = H.parse("<textarea><a href='/no'>no</a></textarea><a href='/yes'>yes</a>")
     assert [a.attrs["href"] for a in H.links(root)] == ["/yes"]
+
+
+def test_quote_inside_an_unquoted_value_opens_nothing():
+    root = H.parse("<p title=Bob's>One <a href='/1'>1</a><p class = \"a>b\" lang='>'>Ann's <a href=/2>2</a>")
+    assert [a.attrs["href"] for a in H.links(root)] == ["/1", "/2"]
+    assert [e.attrs for e in root.iter() if e.tag == "p"] == [{"title": "Bob's"}, {"class": "a>b", "lang": ">"}]
+
+
+def test_title_frames_and_templates_hold_no_links():
+    inert = "".join(f"<{t}><a href='/{t}'>x</a></{t}>" for t in ("title", "iframe", "template"))
+    root = H.parse(f"{inert}<div id=d><template><table id=t></table></template><a href='/yes'>y</a></div><a href='/after'>z</a>")
+    assert [a.attrs["href"] for a in H.links(root)] == ["/yes", "/after"] and not H.tables(root)
+    assert [a.attrs["href"] for a in H.links(H.first_by_id(root, "d"))] == ["/yes"]

@@ -110,7 +110,7 @@ def test_worked_box_score_becomes_two_rows(spark):
             (4, "score", "201601060EEE.html", PAGE.replace("box-BBB-game-advanced", "box-BBB-game-other"), 0),
         ],
     )
-    parsed = B.parse_score_pages(PG.canonical_pages(pages)).checkpoint(eager=True)
+    parsed = B.score_pages(B.parse_score_pages(PG.canonical_pages(pages)).checkpoint(eager=True))
     schema = B.stat_schema(parsed)
     assert schema.stats == ["mp", "fg", "pts", "+/-", "ts%"]
     rejects = {r["page_key"]: r["reason"] for r in B.with_reject_reason(parsed, schema).where("reason IS NOT NULL").collect()}
