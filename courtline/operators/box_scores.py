@@ -350,6 +350,11 @@ def pages_to_games(parsed: DataFrame, schema: StatSchema) -> DataFrame:
     return per_game.selectExpr(f"inline(array({side_struct(0, 1)}, {side_struct(1, 0)}))")
 
 
+def model_columns(games: DataFrame) -> DataFrame:
+    """The games without the copies of advanced tables and the opponent's index, which say nothing new."""
+    return games.selectExpr(*[q(c) for c in games.columns if c != "index_opp" and not c.removesuffix("_opp").endswith("_adv")])
+
+
 def player_rows(parsed: DataFrame) -> DataFrame:
     """Player rows (totals rows left out) of basic tables, wide on a few stats."""
     rows = box_rows_with_season(parsed).where("kind = 'basic' AND row_idx < n_rows - 1")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from courtline.operators import box_scores as B
 from courtline.operators import pages as PG
+from courtline.operators import schedule as SC
+from courtline.operators import team_table as TT
+from courtline.plans.crawl_jobs import DEFAULT_CUTOFF
 from courtline.session import run_folder, shared_table
 from courtline.sources.tables import read_page_store, table_path
 
@@ -69,6 +72,33 @@ def pages_to_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.pages_to_games(parsed, B.stat_schema(parsed))
 
 
+def page_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games of the stored box scores as the models read them, written as a table."""
+    path = os.path.join(run_folder(spark, "page_games"), "games")
+    B.model_columns(pages_to_games(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def schedule_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games whose box score is missing, rejected or different, and box scores that no schedule lists."""
+    scores = score_pages(spark, data_dir)
+    schedule = PG.canonical_pages(read_page_store(spark, data_dir).where("kind = 'schedule'"))
+    return SC.reconcile(SC.scheduled_games(schedule), B.with_reject_reason(scores, B.stat_schema(scores)))
+
+
+def refresh_team_games(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Bring the team-game table of all pages fetched before ``cutoff`` up to date with the later fetches.
+
+    Page store and table are written to a run folder first. Returns the rows that the later fetches add.
+    """
+    fetches = read_page_store(spark, data_dir)
+    folder = run_folder(spark, "refresh_team_games")
+    store, table = os.path.join(folder, "store"), os.path.join(folder, "team_games")
+    PG.write_store(PG.canonical_pages(fetches.where(f"fetched_at < TIMESTAMP_NTZ '{cutoff}'")), store)
+    TT.add_games(PG.read_store(spark, store), table)
+    return TT.refresh(spark, store, table, fetches.where(f"fetched_at >= TIMESTAMP_NTZ '{cutoff}'"))
+
+
 def games_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the team-game table as CSV, in date order with a leading row number.
 

@@ -12,9 +12,11 @@ fitting and scoring as separate calls so a stricter split stays possible.
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,10 @@ from courtline.operators import features as FT
 from courtline.operators import games as G
 from courtline.operators import prepare as P
 from courtline.operators import selection as S
+from courtline.plans import box_score_jobs as BJ
 from courtline.plans import games_jobs as GJ
-from courtline.session import run_folder
+from courtline.session import lasting_folder, run_folder
+from courtline.sources.games_csv import read_games_csv
 
 N_FEATURES = 30
 ALPHA = 1.0
@@ -39,12 +43,11 @@ class FormContext:
     context: DataFrame
 
 
-def form_context(spark: SparkSession, data_dir: str) -> FormContext:
+def form_context(prepared: P.Prepared) -> FormContext:
     """Scaled rows with ten-game form, warm-up rows dropped, next game attached.
 
     The result is checkpointed: both sides of the matchup join read it.
     """
-    prepared = GJ.prepared_games(spark, data_dir)
     form_cols = prepared.candidates + ["season"]
     form = FT.add_rolling_form(prepared.table, form_cols)
     ctx = FT.add_next_game(FT.complete_form(form, form_cols)).checkpoint(eager=True)
@@ -66,20 +69,20 @@ def complete_form_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_game_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return form_context(spark, data_dir).context.select("game_id", "team", "home_next", "team_opp_next", "date_next")
+    return form_context(GJ.prepared_games(spark, data_dir)).context.select("game_id", "team", "home_next", "team_opp_next", "date_next")
 
 
-def matchup(spark: SparkSession, data_dir: str) -> FT.Matchup:
-    fc = form_context(spark, data_dir)
+def matchup(prepared: P.Prepared) -> FT.Matchup:
+    fc = form_context(prepared)
     return FT.matchup_join(fc.context, fc.prepared.candidates, fc.form_cols)
 
 
 def matchup_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matchup(spark, data_dir).table.select("game_id", "team", "opp_game_id", "opp_team", "date_next", "target")
+    return matchup(GJ.prepared_games(spark, data_dir)).table.select("game_id", "team", "opp_game_id", "opp_team", "date_next", "target")
 
 
 def matchup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matchup(spark, data_dir).table.selectExpr(
+    return matchup(GJ.prepared_games(spark, data_dir)).table.selectExpr(
         "team AS team_x",
         "team_opp_next AS team_opp_next_x",
         "opp_team AS team_y",
@@ -152,7 +155,7 @@ def last_game_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def matchup_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _matchup_selection(matchup(spark, data_dir)).table
+    return _matchup_selection(matchup(GJ.prepared_games(spark, data_dir))).table
 
 
 def season_backtest(spark: SparkSession, data_dir: str, predictors: list[str] | None = None) -> DataFrame:
@@ -178,7 +181,18 @@ def backtest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _write_model(spark: SparkSession, name: str, selection: Selection, predictions: DataFrame, extra: dict) -> DataFrame:
+@dataclass(frozen=True)
+class ModelRun:
+    """A model's written predictions, how good they are, and the folders it wrote."""
+
+    predictions: DataFrame
+    predictors: list[str]
+    rows: int
+    accuracy: float | None
+    folders: list[str]
+
+
+def _write_model(spark: SparkSession, name: str, selection: Selection, predictions: DataFrame, extra: dict) -> ModelRun:
     folder = run_folder(spark, name)
     selection.table.write.parquet(os.path.join(folder, "selected_features"))
     predictions.write.parquet(os.path.join(folder, "predictions"))
@@ -186,37 +200,112 @@ def _write_model(spark: SparkSession, name: str, selection: Selection, predictio
     rows, acc = score(stored)
     report = {"rows": rows, "accuracy": acc, "predictors": selection.predictors, **extra}
     spark.createDataFrame([(json.dumps(report),)], "report string").write.text(os.path.join(folder, "report"))
-    return stored
+    return ModelRun(stored, selection.predictors, rows, acc, [folder])
 
 
-def last_game_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole next-game model; writes selection, predictions and a report."""
-    prepared = GJ.prepared_games(spark, data_dir)
+def next_game_run(games: DataFrame, name: str = "last_game_model") -> ModelRun:
+    """The whole next-game model on any team-game table; writes selection, predictions and a report."""
+    prepared = P.prepare(games)
     sel = _last_game_selection(prepared)
     preds = S.season_backtest(
         prepared.table, sel.predictors, START, STEP, ALPHA, shift=_shift(prepared, sel.predictors)
     )
-    base = G.home_win_rate(prepared.table.selectExpr("home", "won")).where("home = 1").first()
-    return _write_model(spark, "last_game_model", sel, preds, {"home_baseline": base and base["win_rate"]})
+    base = G.home_win_rate(games).where("home = 1").first()
+    return _write_model(games.sparkSession, name, sel, preds, {"home_baseline": base and base["win_rate"]})
+
+
+def last_game_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-game model on the export."""
+    return next_game_run(GJ.load_games_export(spark, data_dir)).predictions
+
+
+def page_games_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-game model on the games that the stored box-score pages hold; also writes that team-game table."""
+    return next_game_run(BJ.page_games(spark, data_dir), "page_games_model").predictions
+
 
+def csv_games_model(spark: SparkSession, path: str) -> DataFrame:
+    """The next-game model on a team-game CSV file, or a folder of such files."""
+    return next_game_run(G.games_from_export(read_games_csv(spark, path)), "csv_games_model").predictions
 
-def _matchup_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the matchup model; its predictions keep each row's opponent and next date."""
-    m = matchup(spark, data_dir)
+
+def matchup_run(games: DataFrame) -> ModelRun:
+    """The whole matchup model on any team-game table; writes the matchup table, selection, predictions and a report.
+
+    Its predictions keep each row's opponent and next date.
+    """
+    spark = games.sparkSession
+    m = matchup(P.prepare(games))
     folder = run_folder(spark, "matchup_features")
     m.table.write.parquet(folder)
     table = spark.read.parquet(folder)
-    stored = FT.Matchup(table, m.candidates)
-    sel = _matchup_selection(stored)
+    sel = _matchup_selection(FT.Matchup(table, m.candidates))
     preds = S.season_backtest(
         table, sel.predictors, START, STEP, ALPHA, keys=("game_id", "team", "opp_team", "date_next")
     )
-    return _write_model(spark, "matchup_model", sel, preds, {"matchup_table": folder})
+    run = _write_model(spark, "matchup_model", sel, preds, {"matchup_table": folder})
+    return replace(run, folders=[folder, *run.folders])
 
 
 def matchup_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole matchup model; writes the matchup table, selection, predictions and a report."""
-    return _matchup_run(spark, data_dir).select("game_id", "team", "season", "actual", "predictions")
+    """The matchup model on the export."""
+    run = matchup_run(GJ.load_games_export(spark, data_dir))
+    return run.predictions.select("game_id", "team", "season", "actual", "predictions")
+
+
+REPORT_SCHEMA = (
+    "run_id string, run_at timestamp, model string, features array<string>, rows bigint, accuracy double, "
+    "home_baseline double, folders array<string>, error string"
+)
+
+
+def add_to_report(games: DataFrame, report: str) -> DataFrame:
+    """Run both models on ``games`` and append a row for each to the table at ``report``; returns these rows.
+
+    A model that the games can't support keeps its row, with the reason as ``error``.
+    The rows of earlier runs stay as they are.
+    """
+    spark = games.sparkSession
+    run_id, run_at = uuid.uuid4().hex, datetime.datetime.now(datetime.timezone.utc)
+    base = G.home_win_rate(games).where("home = 1").first()
+    baseline = None if base is None else base["win_rate"]
+    rows = []
+    for model, run_model in (("last_game", next_game_run), ("matchup", matchup_run)):
+        try:
+            run = run_model(games)
+            rows.append((run_id, run_at, model, run.predictors, run.rows, run.accuracy, baseline, run.folders, None))
+        except ValueError as reason:
+            rows.append((run_id, run_at, model, None, None, None, baseline, [], str(reason)))
+    spark.createDataFrame(rows, REPORT_SCHEMA).write.mode("append").parquet(report)
+    return spark.read.schema(REPORT_SCHEMA).parquet(report).where(F.col("run_id") == run_id)
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models on the export, added to the lasting report of all runs."""
+    return add_to_report(GJ.load_games_export(spark, data_dir), lasting_folder(spark, "model_report"))
+
+
+def forecast_next_games(games: DataFrame) -> DataFrame:
+    """For every team, whether it will win the game after its latest one.
+
+    The fit has the rows whose next result is known. The others are each team's
+    latest row; these alone are scored.
+    """
+    prepared = P.prepare(games)
+    features = _last_game_selection(prepared).predictors
+    weights = S.fit_weights(prepared.table.where("target < 2"), features, ALPHA, shift=_shift(prepared, features)).collect()
+    terms = " + ".join(f"{q(r['feature'])} * CAST({r['weight']!r} AS DOUBLE)" for r in weights)
+    scored = prepared.table.where("target = 2").selectExpr(
+        "team", "game_id", "season", "date", f"{terms} + CAST({weights[0]['intercept']!r} AS DOUBLE) AS score"
+    )
+    return scored.selectExpr("*", "IF(score > 0D, 1, 0) AS prediction")
+
+
+def next_game_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of every team's next game, written as a table."""
+    path = os.path.join(run_folder(spark, "next_game_forecast"), "forecast")
+    forecast_next_games(GJ.load_games_export(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def accuracy_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +338,7 @@ def conflicting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     A next game is keyed by its date and its two teams in code order; one
     grouped aggregate on that key pairs the two rows, without a self-join.
     """
-    rows = _matchup_run(spark, data_dir).selectExpr(
+    rows = matchup_run(GJ.load_games_export(spark, data_dir)).predictions.selectExpr(
         "date_next", "team", "predictions", "least(team, opp_team) AS team_a", "greatest(team, opp_team) AS team_b"
     )
     pairs = rows.groupBy("date_next", "team_a", "team_b").agg(

@@ -1,4 +1,4 @@
-"""A whole run: plan the crawl, take in fetched pages, parse box scores, model.
+"""A whole run: plan the crawl, take in fetched pages, parse box scores, and model the games they hold.
 
 Each step is one of the jobs of this package; the result is one row per step
 with the number of rows it produced and where its table was written.  A model
@@ -36,11 +36,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     record("store_fetched_pages", CJ.store_fetched_pages(spark, data_dir))
     record("canonical_page_store", CJ.canonical_page_store(spark, data_dir))
     record("score_page_rejects", BJ.score_page_rejects(spark, data_dir))
-    games = BJ.pages_to_games(spark, data_dir)
-    steps.append(("pages_to_games", games.count(), "", None))
-    for name, job in (("last_game_model", MJ.last_game_model), ("matchup_model", MJ.matchup_model)):
+    games = BJ.page_games(spark, data_dir)
+    record("page_games", games)
+    for name, model in (("last_game_model", MJ.next_game_run), ("matchup_model", MJ.matchup_run)):
         try:
-            record(name, job(spark, data_dir))
+            record(name, model(games).predictions)
         except ValueError as err:
             steps.append((name, None, "", str(err)))
     return spark.createDataFrame(steps, "step string, rows bigint, table string, error string")

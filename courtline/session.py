@@ -65,6 +65,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "courtline", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a table that outlives this run: later runs add to it.
+
+    It is in the folder that ``spark.checkpoint.dir`` names; without that setting, it lasts as long as the session's own folder.
+    """
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark), "courtline", name)
+
+
 #: Tables that this process wrote for later jobs: (application, name, source, its version) to their folder.
 _SHARED: dict[tuple[str, str, str, str], str] = {}
 

@@ -1,10 +1,11 @@
 """Reading a team-game CSV written in the classic export layout.
 
-The file has a leading unnamed row-number column and repeats some headers
-(``mp`` appears for both box tables).  Repeated names get ``.1``, ``.2``
-suffixes in order of appearance, the first column becomes ``row``, and the
-known key columns are typed; every other column is read as a number, with
-anything unparsable as null.
+The file has a leading unnamed row-number column, writes stats as box scores
+head them (``fg%``, ``3p``, ``+/-``), and repeats some names: both box tables
+have ``mp``, so each of its columns is there twice.  Columns are told apart by position
+and get the names of the team-game table; a repeated one is the
+advanced table's copy.  Texts come back as they were, with their commas, quotes,
+line breaks and outer white space.
 """
 
 from __future__ import annotations
@@ -14,40 +15,48 @@ from pyspark.sql import types as T
 
 from courtline.functions.columns import q
 
-TEXT_COLUMNS = {"team", "team_opp", "Team", "Team_opp"}
-INT_COLUMNS = {"season", "total", "home", "total_opp", "home_opp", "index_opp", "Total", "Home", "Total_opp", "Home_opp"}
-
-
-def unique_names(header: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
-    out = []
-    for i, name in enumerate(header):
-        name = name or ("row" if i == 0 else f"column{i}")
-        if name in seen:
-            seen[name] += 1
-            out.append(f"{name}.{seen[name]}")
-        else:
-            seen[name] = 0
-            out.append(name)
+TEXT_COLUMNS = {"team", "team_opp", "date"}
+INTEGER_COLUMNS = {"export_row", "season", "total", "home", "total_opp", "home_opp", "index_opp"}
+#: Reads a missing value as null and a quoted empty text as one: no cell holds the first.
+CSV_OPTIONS = {"multiLine": True, "quote": '"', "escape": '"', "nullValue": "\ufdd0", "emptyValue": ""}
+
+
+def export_name(name: str) -> str:
+    """A CSV header as the team-game table names the column."""
+    name = name.lower().replace("+/-", "plus_minus").replace("%", "_pct")
+    return "fg3" + name[2:] if name.startswith("3p") else name
+
+
+def export_names(header: list[str | None]) -> list[str]:
+    """The column names of a file with this header."""
+    out: list[str] = []
+    for i, given in enumerate(header):
+        name = export_name(given) if given else "export_row" if i == 0 else f"column{i}"
+        if name in out:
+            stat = name.removesuffix("_opp")
+            name = stat + "_adv" + name[len(stat) :]
+        if name in out:
+            raise ValueError(f"column {given!r} is there more than twice")
+        out.append(name)
     return out
 
 
 def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV at ``path`` (a file or a folder of parts sharing one header)."""
-    first = spark.read.option("header", False).csv(path).first()
-    names = unique_names([c if c is not None else "" for c in first])
+    """The team-game CSV at ``path``: a file, or a folder of files that each have the header.
+
+    A text may hold line breaks, so one file is read by one task; write a large export as many files.
+    """
+    first = spark.read.options(**CSV_OPTIONS).csv(path).first()
+    names = export_names(list(first or []))
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(path)
+    raw = spark.read.options(header=True, enforceSchema=True, **CSV_OPTIONS).schema(schema).csv(path)
     exprs = []
     for n in names:
         if n in TEXT_COLUMNS:
             exprs.append(q(n))
-        elif n == "date":
-            exprs.append("try_to_date(date) AS date")
         elif n == "won":
             exprs.append("try_cast(won AS BOOLEAN) AS won")
-        elif n == "row" or n in INT_COLUMNS:
-            exprs.append(f"try_cast({q(n)} AS BIGINT) AS {q(n)}")
         else:
-            exprs.append(f"try_cast({q(n)} AS DOUBLE) AS {q(n)}")
+            kind = "BIGINT" if n in INTEGER_COLUMNS else "DOUBLE"
+            exprs.append(f"try_cast(try_cast({q(n)} AS DOUBLE) AS {kind}) AS {q(n)}")
     return raw.selectExpr(*exprs)
