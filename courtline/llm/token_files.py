@@ -11,7 +11,9 @@ file's end and then decompresses only what it is asked for.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -35,8 +37,15 @@ SKIPPABLE_IDS, SKIPPABLE_TABLE, TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 #: Stands for a null document id.
 NULL_ID = -(2**63)
-#: Texts that are encoded at once.
+#: Documents that are read at once.
 ROWS = 256
+#: Pieces that a task remembers the ids of; beyond this it starts anew.
+MOST_CACHED = 1_000_000
+#: Unicode's white space, as a tokenizer's patterns know it.
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+#: Byte-level vocabularies write bytes without a visible Latin-1 character as the characters from U+0100 on.
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b and b != 173))}
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -46,14 +55,57 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
 
 
+class PieceIds(dict):
+    """Each piece's ids as little-endian 32-bit integers, encoded once by the tokenizer.
+
+    A piece is a run of white space and the run of other characters after it. The
+    pattern of byte-level tokenizers never joins what stands before white space
+    with it, so the pieces' ids are those of the whole text. Tokenizers of any other
+    kind get the whole text as one piece.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenize = self.tokenizer.model.tokenize
+        about = json.loads(tokenizer_json)
+        before = about["pre_tokenizer"] or {}
+        self.byte_level = before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not about["normalizer"] and about["model"]["type"] == "BPE"
+        self.uneven = re.compile(f"[{BLANK}]{{2}}|\0").search
+        self.pieces = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+").findall
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece[1:] if piece[0] in " \n" else piece
+        if word.isalpha():  # a match of the pattern, with the space before it but not with a line break
+            if piece[0] == "\n":
+                return self["\n"] + self[word]
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = [t.id for t in self.tokenize(chr(BYTE_CHARACTERS[32]) + written if word is not piece else written)]
+        elif len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalnum():
+            return self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if len(self) >= MOST_CACHED:
+            self.clear()
+        self[piece] = out = struct.pack(f"<{len(ids)}I", *ids)
+        return out
+
+    def of(self, text: str) -> bytes:
+        if not text or not self.byte_level:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # the first way is faster, and right where white space comes in single characters
+        pieces = self.pieces(text) if self.uneven(text) else text.replace(" ", "\0 ").replace("\n", "\0\n").strip("\0").split("\0")
+        return b"".join(map(self.__getitem__, pieces))
+
+
 class TokenFileWriter:
     """Writes documents' ids, one after another."""
 
     def __init__(self, out):
         self.out, self.table, self.owners, self.compressor = out, [], [], zstandard.ZstdCompressor(level=1)
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        data = memoryview(ids.astype("<u4").tobytes())
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        data = memoryview(ids)
         for start in range(0, max(1, len(data)), FRAME_BYTES):
             part = data[start : start + FRAME_BYTES]
             frame = self.compressor.compress(part)
@@ -117,8 +169,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        tokenizer = tokenizers.Tokenizer.from_str(sent.value)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        ids_of, end = PieceIds(sent.value), struct.pack("<I", end_id)
         part = TaskContext.get().partitionId()
         store, root = file_system(folder)
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.ids.zst"
@@ -127,12 +178,10 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         with store.open_output_stream(path, compression=None) as out:
             writer = TokenFileWriter(out)
             for batch in batches:
-                for start in range(0, batch.num_rows, ROWS):
-                    ids, texts = (c.to_pylist() for c in batch.slice(start, ROWS).columns)
-                    for one, encoded in zip(ids, tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False), strict=True):
-                        tokens = np.array([*encoded.ids, end_id], np.uint32)
-                        writer.add(one, tokens)
-                        n_documents, n_tokens = n_documents + 1, n_tokens + len(tokens)
+                for one, text in zip(*batch.columns, strict=True):
+                    ids = ids_of.of(text.as_py() or "") + end
+                    writer.add(one.as_py(), ids)
+                    n_documents, n_tokens = n_documents + 1, n_tokens + len(ids) // 4
             writer.finish()
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (part, f"{folder}/{path.rpartition('/')[2]}", n_documents, n_tokens)], names=["part", "path", "n_documents", "n_tokens"])
 
@@ -164,7 +213,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                         )
 
     offsets = files.where("n_documents > 0").select("path", before.alias("start"), "part")
-    spread = offsets.repartition(F.col("part")).select("path", "start")
+    spread = offsets.select("path", "start").repartition(max(1, files.count()))  # a fixed number, so that tasks aren't merged
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

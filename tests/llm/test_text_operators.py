@@ -177,13 +177,25 @@ def test_token_files_round_trip(spark, documents, tokenizer_dir):
     assert token_files.token_file_round_trip(docs.limit(0), model).count() == 0
 
 
+def test_ids_of_pieces_equal_those_of_whole_texts(tokenizer_dir, documents, monkeypatch):
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", encoding="utf-8") as file:
+        ids = token_files.PieceIds(file.read())
+    assert ids.byte_level
+    monkeypatch.setattr(token_files, "MOST_CACHED", 5000)
+    parts = [*" \n\t\r\xa0\x1c\x85\u3000\0aé中7²!?.«…_'😀\u0301", "Bc", "'s", "it's", "I'LL", "ñandú", "<|endoftext|>"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)] + [r.text or "" for r in documents.collect()]
+    for text in texts:
+        assert ids.of(text) == np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
+
+
 def test_token_file_reads_one_document_and_notices_damage():
     import pyarrow as pa
 
     out = io.BytesIO()
     writer = token_files.TokenFileWriter(out)
     for doc_id, n in ((3, 5), (4, 0), (None, 7)):
-        writer.add(doc_id, np.arange(n))
+        writer.add(doc_id, np.arange(n, dtype="<u4").tobytes())
     writer.finish()
     data = out.getvalue()
     read = token_files.TokenFile(pa.BufferReader(data))
