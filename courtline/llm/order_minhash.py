@@ -6,13 +6,15 @@ picks the two smallest labelled runs, and their hashes in text order are the
 coordinate's value.  Two texts agree on it only if they share both runs in the
 same order, so agreement follows edit similarity and not just shared content.
 
-Equal sketch values make a bucket.  Its members are compared with a few leaders
+Equal sketch values make a bucket.  Its members are compared with two leaders
 first: the one whose sketch is the most common over all its buckets (the text
 that others were edited from), and one drawn by hash.  A candidate pair counts if
-the texts' runs, aligned in order within a band, agree to at least 0.8.  Groups
-are the connected components.  Buckets that still span several groups get more
-leaders, until they are one group or every member has led.  So no pair of a
-bucket is left out, and large groups of copies don't need all their pairs.
+the texts' words, aligned in order within a band, agree to at least 0.8.  Groups
+are the connected components.  The texts of buckets that still span several groups
+then meet by their rarest words: of two texts that agree to 0.8, each has at
+least 0.8 of its words in the other, so the fifth of its words that is the rarest, and one more,
+can't all be missing there.  No pair of a bucket is lost that way, while a
+passage that many texts share makes no pairs.
 """
 
 from __future__ import annotations
@@ -31,20 +33,23 @@ from courtline.llm.components import connected_components, stored
 from courtline.llm.columns import packed, unpacked
 from courtline.llm.words import WordNumbers, shingles
 
-#: Coordinates of a sketch. Two texts that agree to 0.8 share one with probability 0.64, so miss all with 5e-6.
-SKETCH = 12
+#: Coordinates of a sketch. With one word in twenty changed at random, two texts share 0.63 of their runs and so a
+#: coordinate with probability 0.4; they miss all with 0.0003.
+SKETCH = 16
 MIN_SIMILARITY = 0.8
-#: Turns of the first round of leaders, and how many times more each next round has.
-FIRST_TURNS, MORE_TURNS = 2, 16
-#: Texts of a bucket that are compared at once, and places that a text's runs are counted in.
+#: Members that each bucket is compared with at first.
+LEADERS = 2
+#: Texts of a bucket that are compared at once, and places that a text's words are counted in.
 BLOCK, COUNTS = 128, 256
+#: Places that the words of all texts are counted in, to tell rare ones.
+WORD_PLACES = 1 << 16
 SEEDS = np.random.default_rng(20240501).integers(1, 2**63, (SKETCH, 2), np.uint64) | np.uint64(1)
 
 LAST = np.uint64(2**64 - 1)
 
 
 def labelled(runs: np.ndarray) -> np.ndarray:
-    """The run hashes, each mixed with the number of equal runs before it."""
+    """The hashes of runs or words, each mixed with the number of equal ones before it."""
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
@@ -78,7 +83,7 @@ def sketch(words: np.ndarray) -> np.ndarray:
 def aligned(a: np.ndarray, b: np.ndarray, need: int) -> int:
     """Length of the longest common subsequence of ``a`` and ``b`` if it reaches ``need``, else something less.
 
-    Only runs that both have can be aligned; these mostly come in equal order, and
+    Only words that both have can be aligned; these mostly come in equal order, and
     are then counted at once. Otherwise each row of the table is one integer, a bit
     for each column, and only the band of columns that ``need`` allows is kept.
     """
@@ -104,12 +109,12 @@ def aligned(a: np.ndarray, b: np.ndarray, need: int) -> int:
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Runs aligned in order, as a share of the runs of both texts."""
+    """Words aligned in order, as a share of the words of both texts; 0 if below MIN_SIMILARITY."""
     need = int(np.ceil(MIN_SIMILARITY * (len(a) + len(b)) / (1 + MIN_SIMILARITY) - 1e-9))
     if min(len(a), len(b)) < need:
         return 0.0
     same = aligned(a, b, need)
-    return same / (len(a) + len(b) - same)
+    return same / (len(a) + len(b) - same) if same >= need else 0.0
 
 
 def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -124,7 +129,7 @@ def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 words = numbers.of(t.as_py())
                 found.append(sketch(words).tolist())
                 whole.append(digest(words))
-                counts.append(run_counts(words))
+                counts.append(word_counts(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(whole, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(counts, pa.binary())], names=["doc_id", "words_hash", "sketch", "counts"]
             )
@@ -138,11 +143,9 @@ def digest(words: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(words.tobytes())
 
 
-def run_counts(words: np.ndarray) -> bytes:
-    """How many of the text's runs fall into each of COUNTS places by their hash; 255 stands for more, too."""
-    runs = shingles(words)
-    places = labelled(runs) % np.uint64(COUNTS) if len(runs) else runs
-    return np.minimum(np.bincount(places.astype(np.int64), minlength=COUNTS), 255).astype(np.uint8).tobytes()
+def word_counts(words: np.ndarray) -> bytes:
+    """How many of the text's words fall into each of COUNTS places by their hash; 255 stands for more, too."""
+    return np.minimum(np.bincount(words % COUNTS, minlength=COUNTS), 255).astype(np.uint8).tobytes()
 
 
 def bucket_members(distinct: DataFrame) -> DataFrame:
@@ -169,19 +172,17 @@ def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(several.select("k", "value"), ["k", "value"])
 
 
-def candidate_pairs(members: DataFrame, counts: DataFrame, low: int, high: int) -> DataFrame:
-    """``a`` and ``b``: texts of different groups with those that lead their buckets in the turns from ``low`` to below ``high``.
+def candidate_pairs(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """``a`` and ``b``: texts of different groups with the leaders of their buckets, which are those with a turn below LEADERS.
 
-    Who led before has been compared with all. Pairs whose run counts differ too
-    much for MIN_SIMILARITY are left out, which loses no link. A bucket is
-    compared in blocks, so that a large one is spread over tasks and its pairs
-    never become rows.
+    Pairs whose word counts differ too much for MIN_SIMILARITY are left out,
+    which loses no link. A bucket is compared in blocks, so that its pairs never become rows.
     """
     ship_by_value(__name__)
-    members = members.where(F.col("turn") >= low).join(counts, "doc_id")
+    members = members.join(counts, "doc_id")
     block = F.pmod(F.xxhash64("doc_id", "k"), F.ceil(F.col("size") / BLOCK))
     blocks = lambda rows, name: rows.groupBy("k", "value", block.alias(name)).agg(F.collect_list(F.struct("doc_id", "group", "turn", "counts")).alias(f"{name}_texts"))
-    both = blocks(members, "all").join(blocks(members.where(F.col("turn") < high), "leading"), ["k", "value"]).select("all_texts", "leading_texts")
+    both = blocks(members, "all").join(blocks(members.where(F.col("turn") < LEADERS), "leading"), ["k", "value"]).select("all_texts", "leading_texts")
     kind = members.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +200,7 @@ def candidate_pairs(members: DataFrame, counts: DataFrame, low: int, high: int)
 
 
 def block_columns(blocks: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, groups, turns and run counts of all texts in the blocks, and where each block starts and the last ends."""
+    """Ids, groups, turns and word counts of all texts in the blocks, and where each block starts and the last ends."""
     ids, groups, turns, counts = blocks.flatten().flatten()
     ends = np.cumsum(blocks.value_lengths().to_numpy())
     counts = np.frombuffer(b"".join(counts.to_pylist()), np.uint8).reshape(-1, COUNTS).astype(np.int16)
@@ -209,7 +210,7 @@ def block_columns(blocks: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarra
 def may_be_near(groups: np.ndarray, turns: np.ndarray, counts: np.ndarray, leader_groups: np.ndarray, leader_turns: np.ndarray, leader_counts: np.ndarray) -> np.ndarray:
     """Places of texts and of leaders that are in different groups, and whose counts allow MIN_SIMILARITY.
 
-    Texts with u runs in either and d of them in one only agree to at most
+    Texts with u words in either and d of them in one only agree to at most
     1 - d / u. The counts differ by no more than d, and u is half of d and of both lengths.
     """
     at, leader = np.nonzero((groups[:, None] != leader_groups) & (turns[:, None] >= leader_turns))
@@ -230,7 +231,7 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataF
         numbers = WordNumbers()
         for batch in batches:
             keep = [
-                similarity(shingles(numbers.of(x.as_py())), shingles(numbers.of(y.as_py()))) >= MIN_SIMILARITY
+                similarity(numbers.of(x.as_py()), numbers.of(y.as_py())) > 0
                 for x, y in zip(batch.column(2), batch.column(3), strict=True)
             ]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -242,20 +243,77 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataF
     return both.mapInArrow(check, f"a {kind}, b {kind}")
 
 
+def sharing_rare_words(apart: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Buckets, like those of ``bucket_members``, of the texts that share one of their rarest words; all lead.
+
+    ``apart`` has ``doc_id`` and ``group`` of the texts. Any fixed order of words is right
+    here; counting them in WORD_PLACES by their hash is near enough to tell rare ones.
+    """
+    ship_by_value(__name__)
+    kind = apart.schema["doc_id"].dataType.simpleString()
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers()
+        for batch in batches:
+            found = [labelled(numbers.of(t.as_py()).view(np.uint64)).tobytes() for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], names=["doc_id", "group", "words"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(WORD_PLACES, np.int64)
+        for batch in batches:
+            for words in batch.column(0):
+                total += np.bincount((np.frombuffer(words.as_py(), np.uint64) % WORD_PLACES).astype(np.int64), minlength=WORD_PLACES)
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], names=["place", "n"])
+
+    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
+    words = stored(apart.join(texts, apart.doc_id == texts.id).select("doc_id", "group", "text").mapInArrow(number, f"doc_id {kind}, group long, words binary"), "words")
+    often = np.zeros(WORD_PLACES, np.int64)
+    for place, n in words.select("words").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n")).collect():  # WORD_PLACES rows at most
+        often[place] = n
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for held in batch.column(2):
+                held = np.frombuffer(held.as_py(), np.uint64)
+                order = np.lexsort((held, often[(held % WORD_PLACES).astype(np.int64)]))
+                chosen.append(held[order[: len(held) - int(np.ceil(MIN_SIMILARITY * len(held) - 1e-9)) + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(chosen, pa.list_(pa.int64()))], names=["doc_id", "group", "rare"])
+
+    rare = words.mapInArrow(choose, f"doc_id {kind}, group long, rare array<long>").select("doc_id", "group", F.explode("rare").alias("value"))
+    sizes = rare.groupBy("value").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    return rare.join(sizes, "value").select(F.lit(0).alias("k"), "value", "doc_id", "size", F.lit(0).alias("turn"), "group")
+
+
 def linked_groups(distinct: DataFrame, counts: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``id`` and ``component`` of every text with a link to another."""
-    members, groups, low, high = stored(bucket_members(distinct), "bucket-members"), None, 0, FIRST_TURNS
-    while True:
-        pairs = stored(candidate_pairs(members, counts, low, high), "candidate-pairs")
-        links = stored(verified(pairs, docs, doc_id, text), "links")
-        if groups is None:
-            groups = connected_components(links)
-        elif not links.isEmpty():
-            groups = connected_components(links.unionAll(groups.select("id", "component")))
-        low, high = high, high * MORE_TURNS
-        members = stored(still_apart(members, groups).where(F.col("size") >= low), "bucket-members")
-        if members.isEmpty():
-            return groups
+    members = stored(bucket_members(distinct), "bucket-members")
+    groups = connected_components(stored(verified(candidate_pairs(members, counts), docs, doc_id, text), "links"))
+    apart = still_apart(members, groups).where(F.col("size") > LEADERS).select("doc_id", "group").distinct()
+    buckets = stored(sharing_rare_words(apart, docs, doc_id, text), "rare-words")
+    links = stored(verified(candidate_pairs(buckets, counts), docs, doc_id, text), "links")
+    return groups if links.isEmpty() else connected_components(links.unionAll(groups.select("id", "component")))
+
+
+def unique_ids(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``row`` (all columns), ``id`` and ``text``. Rows that share an id are told apart by a number beside it."""
+    rows = packed(docs, id=docs[doc_id], text=docs[text])
+    if rows.where("id is not null").groupBy("id").count().where("count > 1").isEmpty():
+        return rows
+    numbered = F.when(F.col("id").isNotNull(), F.struct("id", F.monotonically_increasing_id().alias("n")))
+    return stored(rows.withColumn("id", numbered), "numbered-documents")
+
+
+def groups_of(rows: DataFrame) -> DataFrame:
+    """``id`` and ``group``, the smallest id of its group, of every text with words and an id."""
+    drawn = stored(sketches(rows, "id", "text"), "sketches")
+    same = drawn.groupBy("words_hash").agg(F.min("doc_id").alias("first"), F.min_by("sketch", "doc_id").alias("sketch"))
+    distinct = stored(same, "distinct-texts")
+    groups = linked_groups(distinct.select(F.col("first").alias("doc_id"), "sketch"), drawn.select("doc_id", "counts"), rows, "id", "text")
+    members = drawn.select("doc_id", "words_hash").join(distinct.select("words_hash", "first"), "words_hash")
+    members = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
+    return members.select(F.col("doc_id").alias("id"), F.coalesce("component", "first").alias("group"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -263,19 +321,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Texts with the same words in the same order are in one group. Texts without
     words, null ones included, and rows with a null id, are groups of their own.
+    Rows that share an id are grouped each by its own text.
     """
-    drawn = stored(sketches(docs, doc_id, text), "sketches")
-    same = drawn.groupBy("words_hash").agg(F.min("doc_id").alias("first"), F.min_by("sketch", "doc_id").alias("sketch"))
-    distinct = stored(same, "distinct-texts")
-    groups = linked_groups(distinct.select(F.col("first").alias("doc_id"), "sketch"), drawn.select("doc_id", "counts"), docs, doc_id, text)
-    members = drawn.select("doc_id", "words_hash").join(distinct.select("words_hash", "first"), "words_hash")
-    members = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
-    members = members.select(F.col("doc_id").alias("id"), F.coalesce("component", "first").alias("group"))
-    ids = docs.select(docs[doc_id].alias("doc_id"))
-    return ids.join(members.distinct(), ids.doc_id == members.id, "left").select("doc_id", F.coalesce("group", "doc_id").alias("group_id"))
+    rows = unique_ids(docs, doc_id, text)
+    found = rows.select("id").join(groups_of(rows), "id", "left").select(F.col("id").alias("doc_id"), F.coalesce("group", "id").alias("group_id"))
+    repeated = rows.schema["id"].dataType != docs.schema[doc_id].dataType
+    return found.select("doc_id.id", "group_id.id").toDF("doc_id", "group_id") if repeated else found
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents but those that a group's smallest id stands for, with all their columns."""
-    others = near_duplicate_groups(docs, doc_id, text).where("doc_id != group_id").select(F.col("doc_id").alias("id")).distinct()
-    return unpacked(packed(docs, id=docs[doc_id]).join(others, "id", "left_anti"), docs.columns)
+    """One document of each group, the one with the smallest id, with all its columns."""
+    rows = unique_ids(docs, doc_id, text)
+    others = groups_of(rows).where("id != group").select("id")
+    return unpacked(rows.join(others, "id", "left_anti"), docs.columns)

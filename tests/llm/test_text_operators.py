@@ -82,7 +82,8 @@ def test_near_duplicates_equal_components_of_brute_force_links(spark, documents)
     base = [f"b{i}" for i in range(400)]
     many = [(10_000 + i, edited(base, 4, i)) for i in range(300)] + [(20_000, " ".join(base)), (20_001, None), (20_002, ""), (20_003, "..."), (20_004, "one"), (20_005, "One!")]
     docs = documents.select("doc_id", "text").unionAll(spark.createDataFrame(many, "doc_id long, text string"))
-    ids, held = zip(*[(r.doc_id, order_minhash.labelled(s) if len(s := shingles(WordNumbers().of(r.text))) else s) for r in docs.collect()], strict=True)
+    words = {r.doc_id: WordNumbers().of(r.text) for r in docs.collect()}
+    ids, held = zip(*[(i, shingles(w)) for i, w in words.items()], strict=True)
     parent = {i: i for i in ids}
 
     def root(i):
@@ -94,13 +95,13 @@ def test_near_duplicates_equal_components_of_brute_force_links(spark, documents)
     for i, runs_ in zip(ids, held, strict=True):
         for run in runs_.tolist():
             by_run.setdefault(run, []).append(i)
-    texts, seen = dict(zip(ids, (set(h.tolist()) for h in held), strict=True)), set()
+    seen = set()
     for group in by_run.values():
         for other in group[1:]:
             pairs = {(group[0], other)} | {(a, other) for a in group[:12] if a != other}
             for a, b in pairs - seen:
                 seen.add((a, b))
-                if len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b]):
+                if order_minhash.similarity(words[a], words[b]) >= 0.8:
                     parent[max(root(a), root(b))] = min(root(a), root(b))
     found = {r.doc_id: r.group_id for r in order_minhash.near_duplicate_groups(docs).collect()}
     assert found == {i: root(i) for i in ids}
@@ -108,9 +109,9 @@ def test_near_duplicates_equal_components_of_brute_force_links(spark, documents)
 
 def test_near_duplicates_that_share_one_value_of_their_sketches(spark):
     texts, base = [], " ".join(f"c{i}" for i in range(300))
-    held = lambda text: shingles(WordNumbers().of(text))
+    held = WordNumbers().of
     for seed in range(20_000):
-        other = edited(base.split(), 6, seed)
+        other = edited(base.split(), 20, seed)
         shared = (order_minhash.sketch(WordNumbers().of(base)) == order_minhash.sketch(WordNumbers().of(other))).sum()
         if 1 <= shared <= 2 and order_minhash.similarity(held(base), held(other)) >= 0.8:
             texts = [(1, base), (2, other)]
@@ -128,7 +129,7 @@ def test_near_duplicates_inside_families_of_versions(spark):
         own = template + [f"o{i}.{j}" for j in range(100)]
         versions += [own, edited(own, 5, i).split()]
     texts = [" ".join(v) for v in versions]
-    held = [shingles(WordNumbers().of(t)) for t in texts]
+    held = [WordNumbers().of(t) for t in texts]
     found = {r.doc_id: r.group_id for r in order_minhash.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert {found[i] for i in range(600)} == {0}
     near = [i for i in range(600, 1200, 2) if order_minhash.similarity(held[i], held[i + 1]) >= 0.8]
@@ -136,6 +137,25 @@ def test_near_duplicates_inside_families_of_versions(spark):
     assert len({found[i] for i in near}) == len(near)
 
 
+def test_near_copies_are_found_whatever_their_share_of_changed_words(spark, documents):
+    texts = [r.text for r in documents.where("length(text) > 600").orderBy("doc_id").limit(150).collect()]
+    for percent in (1, 3, 5):
+        rows = [(2 * i, t) for i, t in enumerate(texts)]
+        rows += [(2 * i + 1, edited(t.split(), len(t.split()) * percent // 100, i)) for i, t in enumerate(texts)]
+        found = {r.doc_id: r.group_id for r in order_minhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert np.mean([found[2 * i] == found[2 * i + 1] for i in range(len(texts))]) >= 0.95, percent
+
+
+def test_rows_that_share_an_id_are_grouped_by_their_own_text(spark):
+    one, other = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
+    rows = [(1, one, "x"), (1, other, "y"), (2, one + " more", "z"), (3, other, "u"), (3, None, "v"), (None, one, "w"), (None, one, "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    found = [(r.doc_id, r.group_id) for r in order_minhash.near_duplicate_groups(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, 1), (1, 1), (2, 1), (3, 1), (3, 3), (None, None), (None, None)], key=str)
+    kept = order_minhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.id for r in kept.collect()) == ["v", "w", "w", "x", "y"]
+
+
 def test_alignment_counts_runs_in_order():
     a = np.arange(100, dtype=np.uint64)
     moved = np.concatenate([a[50:], a[:50]])
