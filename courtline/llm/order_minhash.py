@@ -10,8 +10,8 @@ Equal sketch values make a bucket.  Its members are compared with two leaders
 first: the one whose sketch is the most common over all its buckets (the text
 that others were edited from), and one drawn by hash.  A candidate pair counts if
 the texts' words, aligned in order within a band, agree to at least 0.8.  Groups
-are the connected components.  The texts of buckets that still span several groups
-then meet by their rarest words: of two texts that agree to 0.8, each has at
+are the connected components.  Small buckets that still span several groups are then
+compared in full.  The texts of large ones meet by their rarest words: of two texts that agree to 0.8, each has at
 least 0.8 of its words in the other, so the fifth of its words that is the rarest, and one more,
 can't all be missing there.  No pair of a bucket is lost that way, while a
 passage that many texts share makes no pairs.
@@ -34,14 +34,16 @@ from courtline.llm.columns import packed, unpacked
 from courtline.llm.words import WordNumbers, shingles
 
 #: Coordinates of a sketch. With one word in twenty changed at random, two texts share 0.63 of their runs and so a
-#: coordinate with probability 0.4; they miss all with 0.0003.
+#: coordinate with probability 0.4; they miss all with 0.0003. If they barely agree to MIN_SIMILARITY, with 0.07.
 SKETCH = 16
 MIN_SIMILARITY = 0.8
 #: Members that each bucket is compared with at first.
 LEADERS = 2
 #: Texts of a bucket that are compared at once, and places that a text's words are counted in.
 BLOCK, COUNTS = 128, 256
-#: Places that the words of all texts are counted in, to tell rare ones.
+#: Size up to which buckets may be compared in full.
+SMALL = 2048
+#: Places that the words of texts in larger buckets are counted in, to tell rare ones.
 WORD_PLACES = 1 << 16
 SEEDS = np.random.default_rng(20240501).integers(1, 2**63, (SKETCH, 2), np.uint64) | np.uint64(1)
 
@@ -290,8 +292,11 @@ def linked_groups(distinct: DataFrame, counts: DataFrame, docs: DataFrame, doc_i
     """``id`` and ``component`` of every text with a link to another."""
     members = stored(bucket_members(distinct), "bucket-members")
     groups = connected_components(stored(verified(candidate_pairs(members, counts), docs, doc_id, text), "links"))
-    apart = still_apart(members, groups).where(F.col("size") > LEADERS).select("doc_id", "group").distinct()
-    buckets = stored(sharing_rare_words(apart, docs, doc_id, text), "rare-words")
+    apart = stored(still_apart(members, groups).where(F.col("size") > LEADERS), "bucket-members")
+    small, large = apart.where(F.col("size") <= SMALL).withColumn("turn", F.lit(0)), apart.where(F.col("size") > SMALL)
+    buckets = small
+    if not large.isEmpty():
+        buckets = small.unionByName(stored(sharing_rare_words(large.select("doc_id", "group").distinct(), docs, doc_id, text), "rare-words"))
     links = stored(verified(candidate_pairs(buckets, counts), docs, doc_id, text), "links")
     return groups if links.isEmpty() else connected_components(links.unionAll(groups.select("id", "component")))
 

@@ -120,7 +120,9 @@ def test_near_duplicates_that_share_one_value_of_their_sketches(spark):
     assert {r.group_id for r in order_minhash.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()} == {1}
 
 
-def test_near_duplicates_inside_families_of_versions(spark):
+@pytest.mark.parametrize("small", [4, 2048])
+def test_near_duplicates_inside_families_of_versions(spark, small, monkeypatch):
+    monkeypatch.setattr(order_minhash, "SMALL", small)
     chosen, versions = random.Random(5), [[f"v{i}" for i in range(300)]]
     for i in range(1, 600):  # each edited from an earlier one
         versions.append(edited(chosen.choice(versions), 4, i).split())
