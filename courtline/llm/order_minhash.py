@@ -174,8 +174,8 @@ def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(several.select("k", "value"), ["k", "value"])
 
 
-def candidate_pairs(members: DataFrame, counts: DataFrame) -> DataFrame:
-    """``a`` and ``b``: texts of different groups with the leaders of their buckets, which are those with a turn below LEADERS.
+def candidate_pairs(members: DataFrame, counts: DataFrame, leaders: int = LEADERS) -> DataFrame:
+    """``a`` and ``b``: texts of different groups with the leaders of their buckets, which are those with a turn below ``leaders``.
 
     Pairs whose word counts differ too much for MIN_SIMILARITY are left out,
     which loses no link. A bucket is compared in blocks, so that its pairs never become rows.
@@ -184,7 +184,7 @@ def candidate_pairs(members: DataFrame, counts: DataFrame) -> DataFrame:
     members = members.join(counts, "doc_id")
     block = F.pmod(F.xxhash64("doc_id", "k"), F.ceil(F.col("size") / BLOCK))
     blocks = lambda rows, name: rows.groupBy("k", "value", block.alias(name)).agg(F.collect_list(F.struct("doc_id", "group", "turn", "counts")).alias(f"{name}_texts"))
-    both = blocks(members, "all").join(blocks(members.where(F.col("turn") < LEADERS), "leading"), ["k", "value"]).select("all_texts", "leading_texts")
+    both = blocks(members, "all").join(blocks(members.where(F.col("turn") < leaders), "leading"), ["k", "value"]).select("all_texts", "leading_texts")
     kind = members.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,11 +293,13 @@ def linked_groups(distinct: DataFrame, counts: DataFrame, docs: DataFrame, doc_i
     members = stored(bucket_members(distinct), "bucket-members")
     groups = connected_components(stored(verified(candidate_pairs(members, counts), docs, doc_id, text), "links"))
     apart = stored(still_apart(members, groups).where(F.col("size") > LEADERS), "bucket-members")
-    small, large = apart.where(F.col("size") <= SMALL).withColumn("turn", F.lit(0)), apart.where(F.col("size") > SMALL)
+    small, large = apart.where(F.col("size") <= SMALL), apart.where(F.col("size") > SMALL)
     buckets = small
     if not large.isEmpty():
         buckets = small.unionByName(stored(sharing_rare_words(large.select("doc_id", "group").distinct(), docs, doc_id, text), "rare-words"))
-    links = stored(verified(candidate_pairs(buckets, counts), docs, doc_id, text), "links")
+    everyone = 1 << 30  # each leads in a turn of its own, so that pairs are compared once
+    buckets = buckets.withColumn("turn", F.pmod(F.xxhash64("doc_id"), F.lit(everyone)))
+    links = stored(verified(candidate_pairs(buckets, counts, everyone), docs, doc_id, text), "links")
     return groups if links.isEmpty() else connected_components(links.unionAll(groups.select("id", "component")))
 
 
