@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from courtline.llm import (
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Parts of host names that put a host on the blocklist.
 BLOCKED_NAMES = ["ads", "bets", "casino", "farm", "pills", "spam", "track"]
-#: Names the key of the surrogates; whoever has the key can undo them.
+#: Names the key of the surrogates; whoever has the key can undo them. Without it, each run draws a key that nobody keeps.
 SURROGATE_KEY = "COURTLINE_SURROGATE_KEY"
 
 
@@ -50,7 +51,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data and secrets replaced."""
-    return surrogates.surrogate_report(_table(spark, folder, "documents"), os.environ.get(SURROGATE_KEY, "courtline"))
+    return surrogates.surrogate_report(_table(spark, folder, "documents"), os.environ.get(SURROGATE_KEY) or secrets.token_hex(32))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
