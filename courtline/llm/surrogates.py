@@ -34,7 +34,7 @@ _HEX4 = "[0-9a-fA-F]{1,4}"
 _KEY_HEAD = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|sk-|[sr]k_(?:live|test)_|xox[abprs]-"
 #: Every pattern starts where a word does, and first looks at one character to fail early.
 PATTERNS = {
-    "key block": r"(?=-)-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[0-9A-Za-z+/=\s:,-]{1,20000}?-----END [A-Z ]{0,30}PRIVATE KEY-----",
+    "key block": r"(?=-)-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[0-9A-Za-z+/=\s:,]++|-(?!----))*+-----END [A-Z ]{0,30}PRIVATE KEY-----",
     "web token": r"(?=e)eyJ[0-9A-Za-z_-]{5,}+[.][0-9A-Za-z_-]{5,}+[.][0-9A-Za-z_-]{10,}+",
     "access key": rf"(?=[Agsrx])(?:{_KEY_HEAD})[0-9A-Za-z_-]{{16,255}}(?![\p{{L}}\p{{N}}])",
     "ipv6": rf"(?=[0-9a-fA-F:])(?:(?:{_HEX4}:){{7}}{_HEX4}|(?:{_HEX4}:){{1,6}}(?::{_HEX4}){{1,6}}|::(?:{_HEX4}:){{0,6}}{_HEX4})(?![\p{{L}}\p{{N}}:]|[.][0-9])",
