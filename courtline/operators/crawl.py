@@ -129,19 +129,23 @@ def leagues(store: DataFrame) -> DataFrame:
     )
 
 
-def seeds_for(league_codes: DataFrame, stored: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
-    """One season-index seed per league and season, flagged when stored.
+def season_seeds(league_codes: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
+    """One season-index page per league and season.
 
     Seasons come from the fixed range; each league row is expanded with
     ``explode(sequence(...))``, so no cross join is needed.
     """
-    seeds = league_codes.selectExpr("league", f"explode(sequence({first}, {last})) AS season").selectExpr(
+    return league_codes.selectExpr("league", f"explode(sequence({first}, {last})) AS season").selectExpr(
         "league",
         "season",
         "concat(league, '_', CAST(season AS STRING), '_games.html') AS page_key",
     ).selectExpr("league", "season", "page_key", f"concat({lit_str(INDEX_HOST + '/leagues/')}, page_key) AS url")
+
+
+def seeds_for(league_codes: DataFrame, stored: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
+    """The season seeds, flagged when stored."""
     held = stored.where("kind = 'index'").selectExpr("page_key", "true AS stored")
-    return seeds.join(held, "page_key", "left").selectExpr(
+    return season_seeds(league_codes, first, last).join(held, "page_key", "left").selectExpr(
         "league", "CAST(season AS INT) AS season", "page_key", "url", "coalesce(stored, false) AS stored"
     )
 

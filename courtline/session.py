@@ -115,12 +115,3 @@ def snapshot_path(root: str, batch_id: int) -> str:
     fails on what the first run left nor has to remove it.
     """
     return os.path.join(root, f"batch={batch_id:09d}-{uuid.uuid4().hex[:12]}")
-
-
-def latest_snapshot_path(spark: SparkSession, root: str) -> str:
-    """The newest snapshot under ``root`` that was written to its end."""
-    for name in reversed(list_children(spark, root)):
-        path = os.path.join(root, name)
-        if name.startswith("batch=") and "_SUCCESS" in list_children(spark, path):
-            return path
-    raise FileNotFoundError(f"no snapshot under {root}")

@@ -4,7 +4,7 @@ Rows are keyed by game and team (the game id is made from the date and the
 home team, as in the batch loader).  A streaming de-duplication on that key
 keeps the seen games in the checkpointed state store, so a repeated game
 counts once whenever it arrives; a streaming aggregation per team and season
-then keeps the standings.  Rows arrive in file order, which is the export's
+then keeps the standings, of which each micro-batch writes those that it changed.  Rows arrive in file order, which is the export's
 row order, so the copy kept is the one with the lowest ``export_row``, as in
 the batch loader.
 """
@@ -16,8 +16,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import games as G
-from courtline.session import latest_snapshot_path, run_folder, snapshot_path
+from courtline.session import run_folder
 from courtline.sources.tables import stream_path
+from courtline.streaming.changes import current_rows, keep_changes
+
+KEYS = ["team", "season"]
 
 
 def stream_team_records(
@@ -44,19 +47,15 @@ def stream_team_records(
     )
     standings = G.team_season_records(rows.dropDuplicates(["game_id", "team"]))
     out_root = os.path.join(work_dir, "standings")
-
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(snapshot_path(out_root, batch_id))
-
     query = (
-        standings.writeStream.outputMode("complete")
-        .foreachBatch(snapshot)
+        standings.writeStream.outputMode("update")
+        .foreachBatch(keep_changes(out_root, KEYS))
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(latest_snapshot_path(spark, out_root))
+    return current_rows(spark, out_root, KEYS)
 
 
 def stream_team_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ import pytest
 
 from courtline.operators import crawl
 from courtline.plans import crawl_jobs, games_jobs
-from courtline.session import latest_snapshot_path, run_folder, snapshot_path
-from courtline.streaming import crawl_stream, fetch_stream, records_stream
+from courtline.session import list_children, run_folder, snapshot_path
+from courtline.streaming import changes, crawl_stream, fetch_stream, records_stream
 from tests.compare import assert_same
 
 
@@ -29,21 +29,18 @@ def test_streams_read_tables_that_are_folders(spark, folders):
     assert_same(standings.collect(), games_jobs.team_season_records(spark, folders).select(*standings.columns).collect())
 
 
-def test_micro_batch_that_runs_twice_gives_the_same_frontier(spark, folders):
-    state, out = run_folder(spark, "state"), run_folder(spark, "frontier")
-    fold, pages = crawl_stream._fold_batch(state, out), spark.read.parquet(f"{folders}/page_store.parquet")
-    fold(pages, 0)
-    once = crawl_stream.latest_snapshot(spark, out).collect()
-    fold(pages, 0)
-    assert sorted(crawl_stream.latest_snapshot(spark, out).collect()) == sorted(once) and once
-
-
-def test_snapshot_cut_short_is_passed_over(spark):
-    out = run_folder(spark, "snapshots")
-    whole, torn = snapshot_path(out, 1), snapshot_path(out, 2)
-    spark.range(1).write.parquet(whole)
-    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(torn)
-    assert os.path.basename(latest_snapshot_path(spark, out)) == os.path.basename(whole)
+def test_change_table_survives_repeated_and_torn_batches(spark, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_EVERY", 3)
+    out, keys = run_folder(spark, "changes"), ["k"]
+    write = changes.keep_changes(out, keys)
+    for batch_id, rows in enumerate(["a=1 b=1", "b=2", "c=3", "a=4 c=null"]):
+        rows = [tuple(r.split("=")) for r in rows.split()]
+        for _ in range(2):  # as after a stop between a batch's end and its commit
+            write(spark.createDataFrame([(k, None if v == "null" else int(v)) for k, v in rows], "k string, v int"), batch_id)
+    torn = spark.createDataFrame([("a", 9)], "k string, v int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    torn.parquet(snapshot_path(os.path.join(out, "changes"), 4))
+    assert list_children(spark, os.path.join(out, "merged"))
+    assert sorted(map(tuple, changes.current_rows(spark, out, keys).collect())) == [("a", 4), ("b", 2), ("c", None)]
 
 
 def test_first_merge_goes_into_an_empty_store(spark, folders):

@@ -3,12 +3,14 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import duckdb
 import pyarrow.parquet as pq
 
 from courtline.plans import crawl_jobs, games_jobs
-from courtline.session import run_folder
+from courtline.session import list_children, run_folder
+from courtline.sources.tables import FETCH_ATTEMPTS_SCHEMA, PAGE_STORE_SCHEMA
 from courtline.streaming import crawl_stream, fetch_stream, records_stream
 from tests.compare import assert_same
 
@@ -46,6 +48,49 @@ def test_frontier_stream_is_order_free_and_restartable(spark, data_root):
     assert_same(final.collect(), crawl_jobs.plan_frontier(spark, data_dir).collect())
 
 
+def write_pages(spark, folder, rows):
+    """Append made-up fetches: kind, key, minute of the fetch, fetch id, html."""
+    rows = [(i, kind, key, f"https://h.example/leagues/{key}", html, datetime(2024, 5, 1, 0, minute), 200) for kind, key, minute, i, html in rows]
+    spark.createDataFrame(rows, PAGE_STORE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_frontier_follows_a_late_earlier_fetch_and_writes_only_changes(spark):
+    def index(*months):
+        return f"<div id=content><div class=filter>{''.join(f'<a href=/leagues/AB_2024_games-{m}.html>m</a>' for m in months)}</div></div>"
+
+    source, work = run_folder(spark, "test_pages"), run_folder(spark, "test_late_fetch")
+
+    def wanted():
+        frontier = crawl_stream.stream_crawl_frontier(spark, source, work)
+        return sorted(r.page_key[14:-5] for r in frontier.where("kind = 'schedule'").collect())
+
+    def written():
+        folder = os.path.join(work, "frontier", "changes")
+        return spark.read.parquet(os.path.join(folder, list_children(spark, folder)[-1])).count()
+
+    write_pages(spark, source, [("index", "AB_2024_games.html", 5, 1, index("may", "june"))])
+    assert wanted() == ["june", "may"]
+    write_pages(spark, source, [("index", "AB_2024_games.html", 6, 2, index("july")), ("schedule", "AB_2024_games-may.html", 6, 3, "<p>none</p>")])
+    assert wanted() == ["june"] and written() == 1
+    write_pages(spark, source, [("index", "AB_2024_games.html", 4, 4, index("may", "april")), ("index", "AB_2024_games.html", 4, 5, "")])
+    assert wanted() == ["april"] and written() == 2
+
+
+def test_fetch_counts_write_only_touched_hours(spark):
+    source, work = run_folder(spark, "test_attempts"), run_folder(spark, "test_touched_hours")
+
+    def add(*rows):
+        rows = [(i, url, 1, datetime(2024, 5, 1, hour, 59), "ok", i, None, ms) for i, url, hour, ms in rows]
+        spark.createDataFrame(rows, FETCH_ATTEMPTS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        counts = fetch_stream.stream_fetch_counts(spark, source, work)
+        folder = os.path.join(work, "counts", "changes")
+        changed = spark.read.parquet(os.path.join(folder, list_children(spark, folder)[-1])).count()
+        return sorted((r.window_start.hour, r.attempts, r.urls, r.elapsed_ms) for r in counts.collect()), changed
+
+    assert add((1, "a", 3, 10), (2, "a", 3, None), (3, "b", 4, None)) == ([(3, 2, 1, 10), (4, 1, 1, None)], 2)
+    assert add((4, "b", 3, 5), (5, "a", 3, 5)) == ([(3, 4, 2, 20), (4, 1, 1, None)], 1)
+
+
 def test_records_stream_counts_repeats_once(spark, data_root):
     for name in ("sf0.01", "odd"):
         data_dir = os.path.join(data_root, name)
