@@ -4,8 +4,9 @@ Every paragraph gives points for its length and its commas, less the share of
 its text that is links, to the elements around it: all to the nearest, less to
 those further out.  The element with the most points holds the article, and
 siblings with a fair share of its points, or that read like prose, belong to it.
-Without an <article> element, so does every sibling that holds prose and isn't
-mostly links.
+Without an <article> element, the text reaches out to what holds all long prose
+of the page, and every part of that and beside it which holds prose and isn't
+mostly links belongs to it.
 Menus, forms, adverts and the like are left out before that.
 """
 
@@ -33,6 +34,7 @@ BLOCKS = set(
 )
 #: Elements that are a paragraph in themselves and give their points to the element around them.
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd tr caption pre figcaption summary address".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: An element that starts while another of its row is open ends that one, unless an element named last lies between.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
 ENDS = {k: (set(a.split()), set(b.split())) for k, (a, b) in ENDS.items()}
@@ -44,7 +46,8 @@ ASIDE = set(
 )
 ARTICLE = set("article body content main post entry story text".split())
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*?)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
+# A quote opens a value only right after "=".
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*?)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 MARKS = re.compile(r"""(?:^|[\s"'])(class|id|role|style|aria-hidden|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -62,7 +65,10 @@ def _set_aside(tag: str, attributes: str) -> bool:
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id", "role"):
+        if name == "id":  # often made from a heading's text, so single words of it say nothing
+            if tag not in HEADINGS and value.strip().lower() in ASIDE:
+                return True
+        elif name in ("class", "role"):
             for word_group in value.split():
                 words = {w.lower() for w in WORDS.findall(word_group)}
                 if words & ASIDE and not words & ARTICLE or "comments" in words or "sidebar" in words:
@@ -161,6 +167,18 @@ class Page:
             if ended == tag:
                 return
 
+    def _with_prose(self, parent: int, prose: set[int]) -> list[tuple[int, int]]:
+        """The elements right inside ``parent`` that hold prose and aren't mostly links."""
+        inside = [e for e, p in enumerate(self.parents) if p == parent]
+        letters, linked, with_prose = Counter(), Counter(), set()
+        for element, text, in_links in self.blocks:
+            if (i := bisect(inside, element)) and element < self.ends[inside[i - 1]]:
+                letters[inside[i - 1]] += len(text)
+                linked[inside[i - 1]] += in_links
+                if element in prose:
+                    with_prose.add(inside[i - 1])
+        return [(e, self.ends[e]) for e in with_prose if linked[e] <= letters[e] / 2]
+
     def article(self) -> list[str]:
         """The blocks of the article, in page order."""
         points, letters, linked = Counter(), Counter(), Counter()
@@ -183,23 +201,20 @@ class Page:
             outer = self.parents[outer]
         best = outer if outer > 0 else best
         prose = {e for e, text, in_links in self.blocks if in_links < len(text) / 4 and (len(text) > 80 or self.tags[e] in ("h1", "h2", "p"))}
-        parent, enough = self.parents[best], max(score.get(best, 0) / 5, 1)
-        kept = [(best, self.ends[best])]
-        for element in {e for e in (*score, *prose) if self.parents[e] == parent and e != best}:
-            if score.get(element, 0) >= enough or element in prose and self.tags[element] in PARAGRAPHS:
-                kept.append((element, self.ends[element]))
-        if self.tags[best] != "article":  # nothing marks where the article ends, so all prose beside it counts
-            known = {e for e, _ in kept}
-            beside = [e for e, p in enumerate(self.parents) if p == parent and e not in known]
-            letters, linked, with_prose = Counter(), Counter(), set()
-            for element, text, in_links in self.blocks:
-                if (i := bisect(beside, element)) and element < self.ends[beside[i - 1]]:
-                    letters[beside[i - 1]] += len(text)
-                    linked[beside[i - 1]] += in_links
-                    if element in prose:
-                        with_prose.add(beside[i - 1])
-            kept += [(e, self.ends[e]) for e in with_prose if linked[e] <= letters[e] / 2]
-        kept.sort()  # siblings, so none holds another
+        if self.tags[best] == "article":
+            parent, enough = self.parents[best], max(score.get(best, 0) / 5, 1)
+            kept = [(best, self.ends[best])]
+            for element in {e for e in (*score, *prose) if self.parents[e] == parent and e != best}:
+                if score.get(element, 0) >= enough or element in prose and self.tags[element] in PARAGRAPHS:
+                    kept.append((element, self.ends[element]))
+        else:  # nothing marks where the article ends
+            long = [e for e, text, in_links in self.blocks if in_links < len(text) / 4 and len(text) > 80]
+            outer = best
+            while outer > 0 and not (outer <= min(long, default=outer) and max(long, default=outer) < self.ends[outer]):
+                outer = self.parents[outer]
+            kept = [(best, self.ends[best])] if outer == best else [(outer, outer + 1), *self._with_prose(outer, prose)]
+            kept += [k for k in self._with_prose(self.parents[outer], prose) if k[0] != outer]
+        kept.sort()  # none holds another
         starts = [a for a, _ in kept]
         return [text for element, text, _ in self.blocks if (i := bisect(starts, element)) and element < kept[i - 1][1]]
 
