@@ -103,9 +103,11 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "d
 
     Null and empty texts have no ids. Rows that repeat each other are each returned.
     """
+    ship_by_value(__name__)
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
     is_long = F.coalesce(F.char_length("text") > CHUNK, F.lit(False))
-    key = F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"))
+    row_id = F.col("doc_id").cast("string")
+    key = F.md5(F.concat_ws(" ", row_id.isNull().cast("string"), F.char_length(row_id).cast("string"), row_id, "text"))  # tells any two rows apart
     long = rows.where(is_long).groupBy(key.alias("key")).agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").cast("int").alias("copies"))
     pieces = _encoded(_pieces(long).repartition("key", "n"), "piece", ranks)
     joined = pieces.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "ids", F.hex("decoded").alias("decoded")))).alias("pieces"))
