@@ -7,14 +7,17 @@ threshold fits entries of any length.  Entries lie in blocks, and each term
 keeps its highest weight in each block.  Only blocks whose summed maxima reach
 the threshold are scored, which loses no entry.  An entry above the threshold is
 then checked against the document by runs of five words.  A question counts
-without its answer, too.
+without its answer, too.  Items of fewer than five words have no such runs; they
+are found where all their words stand in a row.
 """
 
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,6 +41,12 @@ INDEX_CHARS = 50_000_000
 OTHER = -2
 #: Words that are scored at once; longer texts are searched piece by piece.
 PIECE_WORDS = 1600 * PASSAGE_STEP
+#: Pairs of a passage and a block that are summed at once; with a large benchmark, fewer words are scored at once.
+MOST_SUMS = 1 << 23
+#: Words in an item, at least; fewer can't be told from ordinary prose.  In scripts without spaces each character counts as one.
+FEWEST_WORDS = 3
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+SINGLE_WORDS = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+")
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
@@ -46,6 +55,11 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (question, answer) if question else (answer, "")
 
 
+def words_in_a_row(text: str) -> str:
+    """The words of a text in lower case, with a space around each."""
+    return f" {' '.join(SINGLE_WORDS.findall(text.lower()))} "
+
+
 class Vocabulary(dict):
     """Numbers of the benchmark's words; other words have ``OTHER``."""
 
@@ -56,7 +70,8 @@ class Vocabulary(dict):
 class BenchmarkIndex:
     """Block-max inverted index of benchmark items, and the five-word runs to verify them by."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
+        short: dict[str, list[tuple]] = {}
         self.hashes, vocabulary = WordNumbers(), {}
         numbers = WordNumbers(lambda word: vocabulary.setdefault(word, len(vocabulary)))
         self.items, self.runs, entries, self.owner = [], [], [], []
@@ -64,7 +79,9 @@ class BenchmarkIndex:
             parts = [np.unique(shingles(self.hashes.of(part))) for part in question_and_answer(text or "")]
             words = numbers.of(text)
             if len(words) < 5:
-                continue  # too short to tell from ordinary prose
+                if (row := words_in_a_row(text)).count(" ") > FEWEST_WORDS:
+                    short.setdefault(row, []).append((item_id, 1.0, 1.0, float(bool(question_and_answer(text)[1]))))
+                continue
             question = numbers.of(question_and_answer(text)[0])
             for part in (words, question)[: 1 + (5 <= len(question) < len(words))]:
                 for start in range(0, max(1, len(part) - ENTRY_WORDS // 2), ENTRY_WORDS // 2):
@@ -73,9 +90,15 @@ class BenchmarkIndex:
                         self.owner.append(len(self.items))
             self.items.append(item_id)
             self.runs.append((np.unique(shingles(self.hashes.of(text))), *parts))
+        self.short = ahocorasick.Automaton() if short else None
+        for row, found in short.items():
+            self.short.add_word(row, found)
+        if short:
+            self.short.make_automaton()
         self.owner = np.array(self.owner, np.int64)
         self.numbers = WordNumbers(Vocabulary(vocabulary).number)
         self.n_terms, self.n_entries, self.n_blocks = len(vocabulary), len(entries), -(-len(entries) // BLOCK_ENTRIES)
+        self.piece_words = min(PIECE_WORDS, max(1, MOST_SUMS // max(1, self.n_blocks)) * PASSAGE_STEP)
         if entries:
             self._post(entries)
 
@@ -135,7 +158,7 @@ class BenchmarkIndex:
     def matches(self, texts: Iterable[str | None]) -> Iterator[list[tuple[int, float, float, float]]]:
         """For each text the items found in it: id, and the shares of all, question and answer runs that it holds."""
         if not self.items:
-            yield from ([] for _ in texts)
+            yield from map(self._short_items, texts)
             return
         held: list[tuple[str | None, set[int]]] = []
         pieces: list[np.ndarray] = []
@@ -150,11 +173,11 @@ class BenchmarkIndex:
         for text in texts:
             numbers = self.numbers.of(text)
             held.append((text, set()))
-            for start in range(0, len(numbers), PIECE_WORDS):
-                pieces.append(numbers[start : start + PIECE_WORDS + PASSAGE_WORDS - PASSAGE_STEP])
+            for start in range(0, len(numbers), self.piece_words):
+                pieces.append(numbers[start : start + self.piece_words + PASSAGE_WORDS - PASSAGE_STEP])
                 owners.append(held[-1][1])
                 waiting += len(pieces[-1])
-                if waiting >= PIECE_WORDS:
+                if waiting >= self.piece_words:
                     search()
                     waiting = 0
             if len(held) >= 200:
@@ -164,10 +187,17 @@ class BenchmarkIndex:
         search()
         yield from (self._verified(*x) for x in held)
 
+    def _short_items(self, text: str | None) -> list[tuple[int | None, float, float, float]]:
+        if not self.short or not text:
+            return []
+        found = {id(items): items for _, items in self.short.iter(words_in_a_row(text))}  # each once, however often it occurs
+        return [item for items in found.values() for item in items]
+
     def _verified(self, text: str | None, items: set[int]) -> list[tuple[int, float, float, float]]:
+        out = self._short_items(text)
         if not items:
-            return []
-        here, out = np.unique(shingles(self.hashes.of(text))), []
+            return out
+        here = np.unique(shingles(self.hashes.of(text)))
         for k in sorted(items):
             shares = [float((here[np.minimum(np.searchsorted(here, part), len(here) - 1)] == part).mean()) if len(part) else 0.0 for part in self.runs[k]]
             if max(shares[:2]) >= MIN_OVERLAP:  # a question gives the item away without its answer
@@ -177,7 +207,7 @@ class BenchmarkIndex:
 
 def _indexes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[BenchmarkIndex]:
     """One index for each INDEX_CHARS of benchmark text, so that what is broadcast stays bounded."""
-    items = benchmark.select(benchmark[item_id].cast("long").alias("item"), benchmark[text].alias("text")).where("item is not null and text is not null").distinct()
+    items = benchmark.select(benchmark[item_id].cast("long").alias("item"), benchmark[text].alias("text")).where("text is not null").distinct()
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     parts = max(1, -(-2 * chars // INDEX_CHARS)) if chars > INDEX_CHARS else 1
     for part in range(parts):
@@ -187,8 +217,8 @@ def _indexes(benchmark: DataFrame, item_id: str, text: str) -> Iterator[Benchmar
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and item found in it, with the overlaps of question and answer.
 
-    Null and empty texts match nothing, nor do items of fewer than five words.
-    Items with equal ids count one by one.
+    Null and empty texts match nothing, nor do items of one or two words.
+    Items with equal ids, or without one, count one by one.
     """
     ship_by_value(__name__)
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))

@@ -36,6 +36,21 @@ def test_main_text_keeps_short_sections_of_pages_without_article():
     assert len(found) == 11 and found[-1] == "One short paragraph."
 
 
+def test_main_text_reaches_all_prose_of_pages_without_article():
+    def wrapped(name, n):
+        return f"<div><div>{''.join(f'<p>{name} {i}, which is long, has commas, {"and goes on " * 20}</p>' for i in range(n))}</div></div>"
+
+    for outer in ("main", "div"):
+        page = f"<body><div class=menu><p>Home</p></div><{outer}>{wrapped('a', 6)}<div>Loose words.</div>{wrapped('b', 4)}</{outer}><footer>End</footer>"
+        assert [block[:3] for block in main_text.main_text(page).split("\n\n")] == [f"a {i}" for i in range(6)] + [f"b {i}" for i in range(4)]
+
+
+def test_main_text_keeps_headings_and_sections_with_telling_ids():
+    page = """<article><h2 id="related-work">Related work</h2><p title=Bob's>First.</p><section id="related-work"><p>It's second.</p></section>
+      <h3 id=comments>Comments</h3><div id="sidebar"><p>Not this.</p></div><p title='a > b'>Third.</p></article>"""
+    assert main_text.main_text(page).split("\n\n") == ["Related work", "First.", "It's second.", "Comments", "Third."]
+
+
 def runs(text):
     return set(shingles(WordNumbers().of(text)).tolist())
 
@@ -60,6 +75,16 @@ def test_benchmark_search_of_odd_rows(spark):
     assert decontaminate.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_they_stand(spark):
+    items = [(1, "Who wrote Hamlet?\nShakespeare"), (None, "法国的首都是什么？"), (3, "Yes"), (4, "one two three four five six seven")]
+    texts = ["So: who wrote HAMLET? Shakespeare!", "Who wrote Hamlet? Not Shakespeare. Yes", "问题：法国的首都是什么？巴黎。", "", None, "法国的首都是巴黎"]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.overlap, r.answer_overlap) for r in decontaminate.benchmark_matches(docs, items).collect()}
+    assert found == {(0, 1, 1.0, 1.0), (2, None, 1.0, 0.0)}
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items.where("item_id <= 3 or item_id is null")).collect()) == [1, 3, 4, 5]
+
+
 def test_benchmark_search_finds_a_question_without_its_answer(spark):
     rows = []
     for i, (asked, answered) in enumerate([(12, 30), (60, 40), (30, 200), (100, 5)]):
@@ -184,6 +209,13 @@ def test_byte_bpe_equals_library_and_decodes_to_the_text(spark, documents, ranks
     assert found == order((r.doc_id, plain.encode_ordinary(r.text or ""), (r.text or "").encode()) for r in docs.collect())
 
 
+def test_byte_bpe_keeps_long_texts_with_null_ids_apart(spark, ranks):
+    text = "word and " * 9000
+    rows = [(1, text), (None, "1 " + text), (None, "false 1 1 " + text)]
+    found = byte_bpe.encode_and_decode(spark.createDataFrame(rows, "doc_id long, text string"), ranks).collect()
+    assert {(r.doc_id, bytes(r.decoded).decode()) for r in found} == set(rows) and len(found) == 3
+
+
 def test_token_files_round_trip(spark, documents, tokenizer_dir):
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
         model = file.read()
