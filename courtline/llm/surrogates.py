@@ -10,6 +10,8 @@ be kept, joined or shuffled.  ``collisions`` checks this on real data.
 
 from __future__ import annotations
 
+import unicodedata
+from collections import defaultdict
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +60,25 @@ CLASSES = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àâäáèéêëìíîïòóôöùúûü", "ÀÂÄÁÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
 ]
+
+
+def other_letters() -> list[str]:
+    """Classes for the letters outside CLASSES: one for each script and case, with capitals in the order of their small letters."""
+    groups, listed = defaultdict(list), set("".join(CLASSES))
+    for char in map(chr, range(0xAA, 0xFFFF)):
+        if char not in listed and unicodedata.category(char)[0] == "L":
+            script, small, capital = unicodedata.name(char, "").split(" ")[0], char.lower(), char.upper()
+            if len(capital) == 1 and char == small != capital and capital.lower() == char and capital not in listed:
+                groups[script, "small"].append(char)
+                groups[script, "capital"].append(capital)
+            elif not (len(small) == 1 and small != char and small.upper() == char and small not in listed):
+                groups[script, "without case"].append(char)
+    small_groups = [letters for letters in groups.values() if len(letters) < 5]
+    return ["".join(letters) for letters in groups.values() if len(letters) >= 5] + ["".join(sum(small_groups, []))]
+
+
 HEX = "0123456789abcdef"
+OTHER_LETTERS = other_letters()
 #: What is kept at the start of a value, and at its end.
 HEAD = rf"^(?:{_KEY_HEAD}|eyJ|-----BEGIN [A-Z ]+-----|[+][0-9]{{1,3}}(?=[ .(-])|[A-Z]{{2}}(?=[0-9]{{2}}))"
 TAIL = "-----END [A-Z ]+-----$"
@@ -71,9 +91,9 @@ def _draw(key: str, what: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat(F.lit(f"{key}\x00"), what).cast("binary"), 256), 1, 8), 16, 10).cast("long")
 
 
-def _distance(key: str, before: Column, n: int) -> Column:
+def _distance(key: str, before: Column, n: Column) -> Column:
     """How far to move among ``n`` places; never 0 for a value's first character, so that every value changes."""
-    return let(_draw(key, before), lambda d: F.when(before == "", 1 + F.pmod(d, F.lit(n - 1))).otherwise(F.pmod(d, F.lit(n))))
+    return let(_draw(key, before), lambda d: F.when(before == "", 1 + F.pmod(d, n - 1)).otherwise(F.pmod(d, n)))
 
 
 def _moved(value: Column, key: str, classes: list[str]) -> Column:
@@ -85,12 +105,17 @@ def _moved(value: Column, key: str, classes: list[str]) -> Column:
 
     def move(char: Column, i: Column) -> Column:
         before = F.regexp_replace(F.lower(F.substring(value, F.greatest(i - MOST_BEFORE, F.lit(0)) + 1, F.least(i, F.lit(MOST_BEFORE)))), r"[^\p{L}\p{N}]", "")
-        out = F.when(F.lit(False), char)
-        for members in classes:
-            place = F.instr(F.lit(members), char)
-            to = F.pmod(place - 1 + _distance(key, before, len(members)), F.lit(len(members))).cast("int")
-            out = out.when(place > 0, F.substring(F.lit(members), to + 1, F.lit(1)))
-        return out.otherwise(char)
+
+        def within(members: Column) -> Column:
+            size = F.char_length(members)
+            to = F.pmod(F.instr(members, char) - 1 + _distance(key, before, size), size).cast("int")
+            return F.coalesce(F.substring(members, to + 1, F.lit(1)), char)
+
+        holding = lambda groups: F.try_element_at(F.filter(F.array(*map(F.lit, groups)), lambda g: F.instr(g, char) > 0), F.lit(1))
+        members = holding(classes)
+        if classes is CLASSES:
+            members = F.coalesce(members, F.when(char.rlike(r"\p{L}"), holding(OTHER_LETTERS)))
+        return let(members, within)
 
     return F.array_join(F.transform(F.split(value, ""), move), "")
 
@@ -117,7 +142,7 @@ def _ip(value: Column, key: str) -> Column:
 
     def part(x: Column, i: Column) -> Column:
         before = F.array_join(F.slice(F.split(value, "[.]"), F.lit(1), i), ".")
-        return F.pmod(x.cast("int") + _distance(key, before, 256), F.lit(256)).cast("string")
+        return F.pmod(x.cast("int") + _distance(key, before, F.lit(256)), F.lit(256)).cast("string")
 
     return F.array_join(F.transform(F.split(value, "[.]"), part), ".")
 
