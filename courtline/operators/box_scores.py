@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import html as H
 from courtline.functions.columns import lit_str, q, sql
-from courtline.functions.workers import ship_by_value
+from courtline.functions.workers import dealt_evenly, few_at_once, ship_by_value
 
 ship_by_value(__name__)
 
@@ -38,7 +38,7 @@ PARSED_DDL = (
 
 
 def _score_task(batches):
-    for batch in batches:
+    for batch in few_at_once(batches):
         out = []
         for key, fetch_id, page in zip(*(c.to_pylist() for c in batch.columns)):
             root = H.parse(page)
@@ -51,7 +51,7 @@ def _score_task(batches):
 
 def parse_score_pages(pages: DataFrame) -> DataFrame:
     """One row per stored score page: the links of its bottom navigation and all its tables."""
-    return pages.where("kind = 'score'").select("page_key", "fetch_id", "html").mapInArrow(_score_task, PARSED_DDL)
+    return dealt_evenly(pages.where("kind = 'score'").select("page_key", "fetch_id", "html")).mapInArrow(_score_task, PARSED_DDL)
 
 
 def score_pages(parsed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import html as H
 from courtline.functions.columns import lit_str
-from courtline.functions.workers import ship_by_value
+from courtline.functions.workers import dealt_evenly, few_at_once, ship_by_value
 
 ship_by_value(__name__)
 
@@ -46,7 +46,7 @@ def _links_task(carry: tuple[str, ...]):
     schema = pa.schema([*LINK_SCHEMA, *[(c, pa.int64()) for c in carry]])
 
     def run(batches):
-        for batch in batches:
+        for batch in few_at_once(batches):
             out = {name: [] for name in schema.names}
             cols = [batch.column(c).to_pylist() for c in ("kind", "page_key", "html", *carry)]
             for kind, key, page, *extra in zip(*cols):
@@ -72,7 +72,7 @@ def page_links(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every ``a`` with an ``href`` of every page, in document order, repeats
     kept.  ``carry`` names bigint columns of the page copied onto its links."""
     ddl = LINK_DDL + "".join(f", {c} bigint" for c in carry)
-    return pages.select("kind", "page_key", "html", *carry).mapInArrow(_links_task(tuple(carry)), ddl)
+    return dealt_evenly(pages.select("kind", "page_key", "html", *carry)).mapInArrow(_links_task(tuple(carry)), ddl)
 
 
 def _key_of(url_col: str) -> str:

@@ -3,6 +3,9 @@
 import datetime
 import os
 
+import pyarrow as pa
+
+from courtline.functions.workers import PAGES_AT_ONCE
 from courtline.operators import box_scores as B
 from courtline.operators import crawl as C
 from courtline.operators import pages as PG
@@ -142,3 +145,21 @@ def test_plans_have_no_cartesian_product(spark, data_root):
     frontier = C.crawl_frontier(full, pages, pages.select("kind", "page_key"))
     plan = frontier._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_score_pages_are_parsed_a_few_at_a_time():
+    page = "<div id=bottom_nav_container><a href='/n'></a></div><table id=t><tr><td>1</td><td>2</td></tr></table>"
+    n = 2 * PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"page_key": [f"{i}.html" for i in range(n)], "fetch_id": list(range(n)), "html": [page] * n})
+    parsed = list(B._score_task([batch]))
+    assert [b.num_rows for b in parsed] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
+    rows = [row for b in parsed for row in b.to_pylist()]
+    assert [r["fetch_id"] for r in rows] == list(range(n))
+    assert all(r["nav_links"] == ["/n"] and r["tables"][0]["body"] == [["1", "2"]] for r in rows)
+
+
+def test_pages_that_compress_well_are_parsed_in_many_tasks(spark):
+    pages = spark.range(400).selectExpr("'score' AS kind", "concat(id, '.html') AS page_key", "id AS fetch_id", "repeat('<p>', 9) AS html").coalesce(1)
+    tasks = B.parse_score_pages(pages).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(t["count"] for t in tasks) < 100
