@@ -77,6 +77,16 @@ def score_pages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(parsed: DataFrame) -> DataFrame:
+    """The same pages, with their tables worked out before anything filters by them.
+
+    Spark moves a filter below the expressions that it reads, and would work out a page's tables anew
+    for each mention of them in the filter. It doesn't do so with what a generator makes.
+    """
+    made = ["tables", "line", "teams"]
+    return parsed.selectExpr(*[q(c) for c in parsed.columns if c not in made], f"inline(array(struct({', '.join(made)})))")
+
+
 def line_scores(parsed: DataFrame) -> DataFrame:
     """Team and final score of each line-score row; row 0 away, row 1 home."""
     return parsed.where("is_html AND line IS NOT NULL").selectExpr(
@@ -95,13 +105,14 @@ def line_scores(parsed: DataFrame) -> DataFrame:
 def number_sql(text: str) -> str:
     """A cell as a number: thousands commas and a leading '+' removed, null
     unless what is left is a plain decimal."""
-    t = f"regexp_replace(regexp_replace({text}, ',', ''), '^[+]', '')"
-    return f"CASE WHEN {t} RLIKE '^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$' THEN CAST({t} AS DOUBLE) END"
+    t = f"replace({text}, ',', '')"
+    number = f"IF(startswith({t}, '+'), substring({t}, 2), {t})"
+    return f"CASE WHEN {t} RLIKE '^[+]?-?([0-9]+([.][0-9]*)?|[.][0-9]+)$' THEN CAST({number} AS DOUBLE) END"
 
 
 def box_tables(parsed: DataFrame) -> DataFrame:
     """The box tables of the line-score teams: one row per page and table."""
-    return parsed.where("is_html AND line IS NOT NULL").selectExpr(
+    return computed_once(parsed).where("is_html AND line IS NOT NULL").selectExpr(
         "game_id",
         "page_key",
         "season",
@@ -217,7 +228,7 @@ def stat_schema(parsed: DataFrame) -> StatSchema:
 
     One small aggregate picks the page; only its two header lists reach the driver.
     """
-    complete = parsed.where(
+    complete = computed_once(parsed).where(
         f"is_html AND line IS NOT NULL AND line.n_rows = 2 AND {_has_tables_sql('try_element_at(teams, 1)')} AND {_has_tables_sql('try_element_at(teams, 2)')}"
     ).selectExpr(
         "page_key",
@@ -268,7 +279,7 @@ def _reject_sql(schema: StatSchema) -> str:
 
 def with_reject_reason(parsed: DataFrame, schema: StatSchema) -> DataFrame:
     """Adds ``reason``: the first check a page fails, or null when it passes."""
-    return parsed.selectExpr("*", f"{_reject_sql(schema)} AS reason")
+    return computed_once(parsed).selectExpr("*", f"{_reject_sql(schema)} AS reason")
 
 
 def score_page_meta(parsed: DataFrame) -> DataFrame:
@@ -308,29 +319,30 @@ def pages_to_games(parsed: DataFrame, schema: StatSchema) -> DataFrame:
         "array_position(teams, team) - 1 AS side",
     )
     stats = "array(" + ", ".join(lit_str(x) for x in schema.stats) + ")" if schema.stats else "CAST(array() AS ARRAY<STRING>)"
-    heads = "season, date, total0, total1, team0, team1"
+    # A game has one pair of teams. They are keys, since Spark sorts the rows for an aggregate that yields texts.
+    heads = "season, date, total0, total1"
     carry = ", ".join(f"max({h}) AS {h}" for h in heads.split(", "))
     # Stage 1: one row per game, side and stat (partial before the shuffle).
     per_stat = sql(
         tabs,
-        f"SELECT game_id, side, stat, {carry}, "
+        f"SELECT game_id, team0, team1, side, stat, {carry}, "
         "max(CASE WHEN pref AND row_idx = n_rows - 1 THEN value END) AS tp, "
         "max(CASE WHEN pref AND row_idx < n_rows - 1 THEN value END) AS mp, "
         "max(CASE WHEN kind = 'advanced' AND row_idx = n_rows - 1 THEN value END) AS ta, "
         "max(CASE WHEN kind = 'advanced' AND row_idx < n_rows - 1 THEN value END) AS ma "
         "FROM (SELECT *, (kind = 'basic' OR NOT array_contains(basic_header, stat)) AS pref FROM ("
-        f"SELECT game_id, kind, side, n_rows, row_idx, basic_header, {heads}, "
+        f"SELECT game_id, team0, team1, kind, side, n_rows, row_idx, basic_header, {heads}, "
         "lower(try_element_at(header, col_idx + 1)) AS stat, "
         f"{number_sql('text')} AS value FROM {{df}} "
         "LATERAL VIEW posexplode(rows) r AS row_idx, cells "
         "LATERAL VIEW posexplode(cells) c AS col_idx, text WHERE col_idx >= 1)) "
-        f"WHERE array_contains({stats}, stat) GROUP BY game_id, side, stat",
+        f"WHERE array_contains({stats}, stat) GROUP BY game_id, team0, team1, side, stat",
     )
     # Stage 2: one row per game holding a small map of (side|stat) -> values.
     per_game = sql(
         per_stat,
-        f"SELECT game_id, {carry}, map_from_entries(collect_list(struct(concat(CAST(side AS STRING), '|', stat), "
-        "named_struct('tp', tp, 'mp', mp, 'ta', ta, 'ma', ma)))) AS m FROM {df} GROUP BY game_id",
+        f"SELECT game_id, team0, team1, {carry}, map_from_entries(collect_list(struct(concat(CAST(side AS STRING), '|', stat), "
+        "named_struct('tp', tp, 'mp', mp, 'ta', ta, 'ma', ma)))) AS m FROM {df} GROUP BY game_id, team0, team1",
     )
     cols = game_columns(schema)
 

@@ -163,3 +163,18 @@ def test_pages_that_compress_well_are_parsed_in_many_tasks(spark):
     tasks = B.parse_score_pages(pages).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert max(t["count"] for t in tasks) < 100
+
+
+def test_a_page_is_worked_out_once_and_its_cells_are_not_sorted(spark):
+    parsed = B.score_pages(spark.createDataFrame([("a.html", 1, [], [])], B.PARSED_DDL))
+    schema = B.StatSchema(["fg"], set(), None)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    rejects = plan(B.with_reject_reason(parsed, schema).where("reason IS NOT NULL").select("page_key", "reason"))
+    assert "Filter" not in rejects.split("Generate", 1)[1]  # nothing below it works the tables out again
+    assert "SortAggregate" not in plan(B.pages_to_games(parsed, schema))
+
+
+def test_numbers_are_plain_decimals(spark):
+    texts = ["1,234", "+5", "-5", "+-5", "++5", ".5", "5.", "1e3", "NaN", "", "7:30", "-", "1.2.3", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr(f"{B.number_sql('text')} AS n").collect()
+    assert [r.n for r in rows] == [1234, 5, -5, -5, None, 0.5, 5, None, None, None, None, None, None, None]
