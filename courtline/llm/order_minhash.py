@@ -41,6 +41,8 @@ MIN_SIMILARITY = 0.8
 LEADERS = 2
 #: Texts of a bucket that are compared at once, and places that a text's words are counted in.
 BLOCK, COUNTS = 128, 256
+#: Places for the texts of buckets that are compared in full. In long texts, words that differ often share one of COUNTS places.
+FINE_COUNTS = 4 * COUNTS
 #: Size up to which buckets may be compared in full.
 SMALL = 2048
 #: Places that the words of texts in larger buckets are counted in, to tell rare ones.
@@ -145,9 +147,23 @@ def digest(words: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(words.tobytes())
 
 
-def word_counts(words: np.ndarray) -> bytes:
-    """How many of the text's words fall into each of COUNTS places by their hash; 255 stands for more, too."""
-    return np.minimum(np.bincount(words % COUNTS, minlength=COUNTS), 255).astype(np.uint8).tobytes()
+def word_counts(words: np.ndarray, places: int = COUNTS) -> bytes:
+    """How many of the text's words fall into each of so many places by their hash, a byte each, 255 for more, too; then all its words, in four bytes."""
+    return np.minimum(np.bincount(words % places, minlength=places), 255).astype(np.uint8).tobytes() + np.uint32(len(words)).tobytes()
+
+
+def fine_counts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``doc_id`` and ``counts`` in FINE_COUNTS places."""
+    ship_by_value(__name__)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers()
+        for batch in batches:
+            counts = [word_counts(numbers.of(t.as_py()), FINE_COUNTS) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], names=["doc_id", "counts"])
+
+    rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")).where("doc_id IS NOT NULL")
+    return rows.mapInArrow(count, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, counts binary")
 
 
 def bucket_members(distinct: DataFrame) -> DataFrame:
@@ -174,8 +190,8 @@ def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(several.select("k", "value"), ["k", "value"])
 
 
-def candidate_pairs(members: DataFrame, counts: DataFrame, leaders: int = LEADERS) -> DataFrame:
-    """``a`` and ``b``: texts of different groups with the leaders of their buckets, which are those with a turn below ``leaders``.
+def candidate_pairs(members: DataFrame, counts: DataFrame, leaders: int | None = LEADERS) -> DataFrame:
+    """``a`` and ``b``: texts of different groups with the leaders of their buckets, which are those with a turn below ``leaders``, or all.
 
     Pairs whose word counts differ too much for MIN_SIMILARITY are left out,
     which loses no link. A bucket is compared in blocks, so that its pairs never become rows.
@@ -184,7 +200,7 @@ def candidate_pairs(members: DataFrame, counts: DataFrame, leaders: int = LEADER
     members = members.join(counts, "doc_id")
     block = F.pmod(F.xxhash64("doc_id", "k"), F.ceil(F.col("size") / BLOCK))
     blocks = lambda rows, name: rows.groupBy("k", "value", block.alias(name)).agg(F.collect_list(F.struct("doc_id", "group", "turn", "counts")).alias(f"{name}_texts"))
-    both = blocks(members, "all").join(blocks(members.where(F.col("turn") < leaders), "leading"), ["k", "value"]).select("all_texts", "leading_texts")
+    both = blocks(members, "all").join(blocks(members if leaders is None else members.where(F.col("turn") < leaders), "leading"), ["k", "value"]).select("all_texts", "leading_texts")
     kind = members.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,28 +217,37 @@ def candidate_pairs(members: DataFrame, counts: DataFrame, leaders: int = LEADER
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def block_columns(blocks: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, groups, turns and word counts of all texts in the blocks, and where each block starts and the last ends."""
+def block_columns(blocks: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, groups, turns, lengths in words and word counts of all texts in the blocks, and where each block starts and the last ends."""
     ids, groups, turns, counts = blocks.flatten().flatten()
     ends = np.cumsum(blocks.value_lengths().to_numpy())
-    counts = np.frombuffer(b"".join(counts.to_pylist()), np.uint8).reshape(-1, COUNTS).astype(np.int16)
-    return ids, groups.to_numpy(), turns.to_numpy(), counts, np.concatenate([[0], ends])
+    counts = counts.to_pylist()
+    counts = np.frombuffer(b"".join(counts), np.uint8).reshape(-1, len(counts[0]) if counts else COUNTS + 4)
+    lengths, counts = counts[:, -4:].copy().view(np.uint32)[:, 0].astype(np.int64), counts[:, :-4].astype(np.int16)
+    return ids, groups.to_numpy(), turns.to_numpy(), lengths, counts, np.concatenate([[0], ends])
 
 
-def may_be_near(groups: np.ndarray, turns: np.ndarray, counts: np.ndarray, leader_groups: np.ndarray, leader_turns: np.ndarray, leader_counts: np.ndarray) -> np.ndarray:
+def may_be_near(
+    groups: np.ndarray, turns: np.ndarray, lengths: np.ndarray, counts: np.ndarray,
+    leader_groups: np.ndarray, leader_turns: np.ndarray, leader_lengths: np.ndarray, leader_counts: np.ndarray,
+) -> np.ndarray:
     """Places of texts and of leaders that are in different groups, and whose counts allow MIN_SIMILARITY.
 
     Texts with u words in either and d of them in one only agree to at most
-    1 - d / u. The counts differ by no more than d, and u is half of d and of both lengths.
+    1 - d / u. The counts differ by no more than d, even where they stop at 255, and u is half of d and of both lengths.
+    Finer counts are added up to COUNTS places first, which rules out most pairs.
     """
     at, leader = np.nonzero((groups[:, None] != leader_groups) & (turns[:, None] >= leader_turns))
-    keep = [np.zeros(0, np.int64)]
-    for start in range(0, len(at), 4096):
-        x, y = counts[at[start : start + 4096]], leader_counts[leader[start : start + 4096]]
-        differ, most = np.abs(x - y).sum(axis=1), np.maximum(x, y).sum(axis=1)
-        keep.append(start + np.flatnonzero((differ <= (1 - MIN_SIMILARITY) * most + 1e-9) | (x == 255).any(axis=1) | (y == 255).any(axis=1)))
-    keep = np.concatenate(keep)
-    return np.stack([at[keep], leader[keep]])
+    for places in sorted({COUNTS, counts.shape[1]}):
+        texts, leaders = (c.reshape(len(c), -1, places).sum(axis=1, dtype=np.int16) for c in (counts, leader_counts))
+        keep = [np.zeros(0, np.int64)]
+        for start in range(0, len(at), 4096):
+            x, y = at[start : start + 4096], leader[start : start + 4096]
+            differ, both = np.abs(texts[x] - leaders[y]).sum(axis=1), lengths[x] + leader_lengths[y]
+            keep.append(start + np.flatnonzero(differ <= (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY) * both + 1e-9))
+        keep = np.concatenate(keep)
+        at, leader = at[keep], leader[keep]
+    return np.stack([at, leader])
 
 
 def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -297,9 +322,8 @@ def linked_groups(distinct: DataFrame, counts: DataFrame, docs: DataFrame, doc_i
     buckets = small
     if not large.isEmpty():
         buckets = small.unionByName(stored(sharing_rare_words(large.select("doc_id", "group").distinct(), docs, doc_id, text), "rare-words"))
-    everyone = 1 << 30  # each leads in a turn of its own, so that pairs are compared once
-    buckets = buckets.withColumn("turn", F.pmod(F.xxhash64("doc_id"), F.lit(everyone)))
-    links = stored(verified(candidate_pairs(buckets, counts, everyone), docs, doc_id, text), "links")
+    buckets = buckets.withColumn("turn", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)))  # all lead, each in its own turn: pairs are compared once
+    links = stored(verified(candidate_pairs(buckets, fine_counts(docs, doc_id, text), None), docs, doc_id, text), "links")
     return groups if links.isEmpty() else connected_components(links.unionAll(groups.select("id", "component")))
 
 

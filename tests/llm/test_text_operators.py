@@ -145,6 +145,18 @@ def test_near_duplicates_that_share_one_value_of_their_sketches(spark):
     assert {r.group_id for r in order_minhash.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()} == {1}
 
 
+@pytest.mark.parametrize("full", [False, True])
+def test_texts_that_share_only_a_very_frequent_word_are_no_candidates(spark, full):
+    texts = ["the " * 300 + " ".join(f"w{i}x{n}" for n in range(300)) for i in range(8)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bucket = docs.selectExpr("0 AS k", "7L AS value", "doc_id", "8L AS size", "doc_id AS turn", "doc_id AS group")
+    if full:
+        found = order_minhash.candidate_pairs(bucket, order_minhash.fine_counts(docs, "doc_id", "text"), None)
+    else:
+        found = order_minhash.candidate_pairs(bucket, order_minhash.sketches(docs, "doc_id", "text").select("doc_id", "counts"))
+    assert found.count() == 0
+
+
 @pytest.mark.parametrize("small", [4, 2048])
 def test_near_duplicates_inside_families_of_versions(spark, small, monkeypatch):
     monkeypatch.setattr(order_minhash, "SMALL", small)
