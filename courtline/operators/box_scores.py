@@ -46,6 +46,7 @@ def _score_task(batches):
             tables = [{"id": el.id, **vars(H.read_table(el))} for el in H.tables(root)]
             links = [a.attrs["href"] for a in H.links(nav)] if nav is not None else []
             out.append({"page_key": key, "fetch_id": fetch_id, "nav_links": links, "tables": tables})
+            H.release(root)
         yield pa.RecordBatch.from_pylist(out, schema=PARSED_SCHEMA)
 
 

@@ -63,6 +63,7 @@ def _links_task(carry: tuple[str, ...]):
                     out["in_nav"].append(ident in scopes.nav)
                     for c, v in zip(carry, extra):
                         out[c].append(v)
+                H.release(root)
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
