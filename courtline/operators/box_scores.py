@@ -11,8 +11,9 @@ no self-join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,17 +38,38 @@ PARSED_DDL = (
 )
 
 
+def _texts(values: Iterable[str | None]) -> pa.Array:
+    return pa.array(values, pa.string())
+
+
+def _lists(values: Sequence[Sequence], inner: Callable[[list], pa.Array]) -> pa.Array:
+    """An Arrow array of lists; ``inner`` makes the array of all their elements, which is faster than converting list by list."""
+    offsets = pa.array(accumulate(map(len, values), initial=0), pa.int32())
+    return pa.ListArray.from_arrays(offsets, inner(list(chain.from_iterable(values))))
+
+
+def _table_structs(tables: list[tuple[str | None, H.Table]]) -> pa.Array:
+    rows = lambda part: _lists(part, lambda found: _lists(found, _texts))
+    columns = [
+        _texts([ident for ident, _ in tables]),
+        _lists([t.header for _, t in tables], _texts),
+        rows([t.body for _, t in tables]),
+        rows([t.footer for _, t in tables]),
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(_TABLE))
+
+
 def _score_task(batches):
     for batch in few_at_once(batches):
-        out = []
-        for key, fetch_id, page in zip(*(c.to_pylist() for c in batch.columns)):
+        links, tables = [], []
+        for page in batch.column(2).to_pylist():
             root = H.parse(page)
             nav = H.first_by_id(root, "bottom_nav_container")
-            tables = [{"id": el.id, **vars(H.read_table(el))} for el in H.tables(root)]
-            links = [a.attrs["href"] for a in H.links(nav)] if nav is not None else []
-            out.append({"page_key": key, "fetch_id": fetch_id, "nav_links": links, "tables": tables})
+            tables.append([(el.id, H.read_table(el)) for el in H.tables(root)])
+            links.append([a.attrs["href"] for a in H.links(nav)] if nav is not None else [])
             H.release(root)
-        yield pa.RecordBatch.from_pylist(out, schema=PARSED_SCHEMA)
+        columns = [batch.column(0), batch.column(1), _lists(links, _texts), _lists(tables, _table_structs)]
+        yield pa.RecordBatch.from_arrays(columns, schema=PARSED_SCHEMA)
 
 
 def parse_score_pages(pages: DataFrame) -> DataFrame:

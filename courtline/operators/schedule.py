@@ -20,7 +20,7 @@ TEAM_LINK = "/teams/([^/]+)/"
 
 def _row_links(row: H.Element, listed: set[int]) -> list[dict]:
     """The row's links; ``after`` is the text of the cell after the link's own."""
-    cells = [c for c in row.children if isinstance(c, H.Element) and c.tag in H.CELLS]
+    cells = H.cells(row)
     texts = [c.text().strip() for c in cells[1:]] + [None]
     return [{"href": a.attrs["href"], "listed": id(a) in listed, "after": text} for c, text in zip(cells, texts) for a in H.links(c)]
 

@@ -106,3 +106,11 @@ def test_title_frames_and_templates_hold_no_links():
     root = H.parse(f"{inert}<div id=d><template><table id=t></table></template><a href='/yes'>y</a></div><a href='/after'>z</a>")
     assert [a.attrs["href"] for a in H.links(root)] == ["/yes", "/after"] and not H.tables(root)
     assert [a.attrs["href"] for a in H.links(H.first_by_id(root, "d"))] == ["/yes"]
+
+
+def test_neighbouring_plain_cells_are_read_as_one_run():
+    cells = "<th>5th></th><td> 1 </td><td>2<td></td><td>.5"
+    root = H.parse(f"<table id='t'><tbody><tr>{cells}</tr><tr><td>a</th><td>b &amp; c<td colspan=2>d</tr></table>{cells}")
+    assert table(root, "t").body == [["5th>", "1", "2", "", ".5"], ["a", "b & c", "d", "d"]]
+    row = next(e for e in root.iter() if e.tag == "tr")
+    assert len(row.children) == 1 and [c.text() for c in H.cells(row)] == ["5th>", " 1 ", "2", "", ".5"]
