@@ -35,8 +35,8 @@ def dealt_evenly(pages: DataFrame) -> DataFrame:
     return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page_key")
 
 
-def few_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of PAGES_AT_ONCE rows, so that a task's memory doesn't grow with its input."""
+def few_at_once(batches: Iterable[pa.RecordBatch], rows: int = PAGES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows, so that a task's memory doesn't grow with its input."""
     for batch in batches:
-        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
-            yield batch.slice(start, PAGES_AT_ONCE)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

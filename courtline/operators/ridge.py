@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import q
-from courtline.functions.workers import ship_by_value
+from courtline.functions.workers import few_at_once, ship_by_value
 
 ship_by_value(__name__)
 
@@ -93,9 +93,7 @@ def _gram_task(d: int, block_col: str):
 
     def run(batches):
         acc: dict[int, BlockStats] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in few_at_once(batches, _CHUNK):
             blocks = batch.column(block_col).to_numpy(zero_copy_only=False)
             y = batch.column("target").to_numpy(zero_copy_only=False)
             x = _matrix(batch, d)
@@ -275,9 +273,7 @@ def batch_arrays(batch: pa.RecordBatch, block_col: str, d: int):
 def _hits_task(d: int, block_col: str, folds: list[dict]):
     def run(batches):
         hits = {f["fold"]: np.zeros(len(f["cands"]), dtype=np.int64) for f in folds}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in few_at_once(batches, _CHUNK):
             part = local_hits(*batch_arrays(batch, block_col, d), folds)
             for k in hits:
                 hits[k] += part[k]

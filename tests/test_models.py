@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from courtline.operators import prepare as P
@@ -179,3 +180,17 @@ def test_games_csv_round_trip_renames_repeated_headers(spark, tmp_path):
     rows = read_games_csv(spark, str(path)).orderBy("row").collect()
     assert rows[0]["mp.1"] == 240.0 and rows[1]["fg"] == 39.0 and rows[1]["won"] is True
     assert rows[0]["date"] == datetime.date(2016, 1, 5) and rows[0]["Team"] == "AAA"
+
+
+def test_model_tasks_hold_a_few_rows_at_once(monkeypatch):
+    n, d, seen = 5000, 2, []
+    x = np.arange(n * d, dtype=float) / n
+    columns = [pa.array([1] * n), pa.array([0, 1] * (n // 2)), pa.ListArray.from_arrays(pa.array(range(0, n * d + 1, d), pa.int32()), pa.array(x))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["block", "target", R.FEATURES])
+    matrix = R._matrix
+    monkeypatch.setattr(R, "_matrix", lambda part, d: seen.append(part.num_rows) or matrix(part, d))
+    (sums,) = R._gram_task(d, "block")([batch])
+    fold = dict(fold=0, block=1, base=[0], cands=[1], wb=np.ones((1, 1, 1)), wj=np.ones((1, 1)), b=np.zeros((1, 1)), classes=(0, 1))
+    (hits,) = R._hits_task(d, "block", [fold])([batch])
+    assert sum(seen) == 2 * n and max(seen) <= 2048
+    assert np.allclose(sums["v"][0].as_py()[:3], [n, x[0::2].sum(), x[1::2].sum()]) and hits["hits"].to_pylist() == [[n // 2]]
