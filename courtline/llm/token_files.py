@@ -39,8 +39,8 @@ HAS_CHECKSUMS = 0x80
 NULL_ID = -(2**63)
 #: Documents that are read at once.
 ROWS = 256
-#: Pieces that a task remembers the ids of; beyond this it starts anew.
-MOST_CACHED = 1_000_000
+#: Pieces whose ids are remembered at first hand; as many older ones are kept until they are used again or displaced.
+MOST_CACHED = 400_000
 #: Unicode's white space, as a tokenizer's patterns know it.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -65,6 +65,7 @@ class PieceIds(dict):
     """
 
     def __init__(self, tokenizer_json: str):
+        self.older: dict[str, bytes] = {}
         self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.tokenize = self.tokenizer.model.tokenize
@@ -75,6 +76,9 @@ class PieceIds(dict):
         self.pieces = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+").findall
 
     def __missing__(self, piece: str) -> bytes:
+        known = self.older.get(piece)
+        if known is not None:
+            return self._remember(piece, known)
         word = piece[1:] if piece[0] in " \n" else piece
         if word.isalpha():  # a match of the pattern, with the space before it but not with a line break
             if piece[0] == "\n":
@@ -85,10 +89,14 @@ class PieceIds(dict):
             return self[piece[:-1]] + self[piece[-1]]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return self._remember(piece, struct.pack(f"<{len(ids)}I", *ids))
+
+    def _remember(self, piece: str, ids: bytes) -> bytes:
         if len(self) >= MOST_CACHED:
+            self.older = dict(self)
             self.clear()
-        self[piece] = out = struct.pack(f"<{len(ids)}I", *ids)
-        return out
+        self[piece] = ids
+        return ids
 
     def of(self, text: str) -> bytes:
         if not text or not self.byte_level:
@@ -98,6 +106,16 @@ class PieceIds(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
+def lasting_piece_ids(shared: dict) -> PieceIds:
+    """The piece ids of the tokenizer in ``shared``, a broadcast value.
+
+    A worker keeps a broadcast value from task to task, and with it the tokenizer and the pieces it has encoded.
+    """
+    if "pieces" not in shared:
+        shared["pieces"] = PieceIds(shared["tokenizer"])
+    return shared["pieces"]
+
+
 class TokenFileWriter:
     """Writes documents' ids, one after another."""
 
@@ -165,11 +183,11 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     empty ones, and null ids come first.
     """
     ship_by_value(__name__)
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    sent = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        ids_of, end = PieceIds(sent.value), struct.pack("<I", end_id)
+        ids_of, end = lasting_piece_ids(sent.value), struct.pack("<I", end_id)
         part = TaskContext.get().partitionId()
         store, root = file_system(folder)
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.ids.zst"

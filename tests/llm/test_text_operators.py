@@ -255,6 +255,19 @@ def test_ids_of_pieces_equal_those_of_whole_texts(tokenizer_dir, documents, monk
         assert ids.of(text) == np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
 
 
+def test_tasks_share_the_pieces_that_a_worker_has_encoded(tokenizer_dir, monkeypatch):
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", encoding="utf-8") as file:
+        shared = {"tokenizer": file.read()}
+    ids = token_files.lasting_piece_ids(shared)
+    assert token_files.lasting_piece_ids(shared) is ids
+    monkeypatch.setattr(token_files, "MOST_CACHED", 3)
+    first = ids.of("one")
+    ids.of("two three four")
+    assert "one" not in ids and ids.older["one"] == first  # displaced, but not forgotten
+    monkeypatch.setattr(ids, "tokenize", None)
+    assert ids.of("one") == first
+
+
 def test_token_file_reads_one_document_and_notices_damage():
     import pyarrow as pa
 
