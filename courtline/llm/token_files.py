@@ -73,6 +73,7 @@ class PieceIds(dict):
         before = about["pre_tokenizer"] or {}
         self.byte_level = before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not about["normalizer"] and about["model"]["type"] == "BPE"
         self.uneven = re.compile(f"[{BLANK}]{{2}}|\0").search
+        self.word_and_symbols = re.compile(r"(.*[^\W_])([!#$%&*+,./:;<=>?@^|~-]+)", re.S).fullmatch
         self.pieces = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+").findall
 
     def __missing__(self, piece: str) -> bytes:
@@ -82,11 +83,11 @@ class PieceIds(dict):
         word = piece[1:] if piece[0] in " \n" else piece
         if word.isalpha():  # a match of the pattern, with the space before it but not with a line break
             if piece[0] == "\n":
-                return self["\n"] + self[word]
+                return self._remember(piece, self["\n"] + self[word])
             written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             ids = [t.id for t in self.tokenize(chr(BYTE_CHARACTERS[32]) + written if word is not piece else written)]
-        elif len(word) > 1 and word[-1] in ".,;:!?" and word[-2].isalnum():
-            return self[piece[:-1]] + self[piece[-1]]
+        elif ends := self.word_and_symbols(piece):  # symbols are never joined with the letter or digit before them
+            return self._remember(piece, self[ends[1]] + self[ends[2]])
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         return self._remember(piece, struct.pack(f"<{len(ids)}I", *ids))

@@ -248,7 +248,7 @@ def test_ids_of_pieces_equal_those_of_whole_texts(tokenizer_dir, documents, monk
         ids = token_files.PieceIds(file.read())
     assert ids.byte_level
     monkeypatch.setattr(token_files, "MOST_CACHED", 5000)
-    parts = [*" \n\t\r\xa0\x1c\x85\u3000\0aé中7²!?.«…_'😀\u0301", "Bc", "'s", "it's", "I'LL", "ñandú", "<|endoftext|>"]
+    parts = [*" \n\t\r\xa0\x1c\x85\u3000\0aé中7²!?.«…_'😀\u0301", "Bc", "'s", "it's", "I'LL", "ñandú", "<|endoftext|>", "$$$", ",#", "-", "_"]
     draw = random.Random(5)
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)] + [r.text or "" for r in documents.collect()]
     for text in texts:
