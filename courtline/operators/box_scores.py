@@ -63,7 +63,7 @@ def _score_task(batches):
     for batch in few_at_once(batches):
         links, tables = [], []
         for page in batch.column(2).to_pylist():
-            root = H.parse(page)
+            root = H.parse(page, plain_tables=True)
             nav = H.first_by_id(root, "bottom_nav_container")
             tables.append([(el.id, H.read_table(el)) for el in H.tables(root)])
             links.append([a.attrs["href"] for a in H.links(nav)] if nav is not None else [])

@@ -114,3 +114,26 @@ def test_neighbouring_plain_cells_are_read_as_one_run():
     assert table(root, "t").body == [["5th>", "1", "2", "", ".5"], ["a", "b & c", "d", "d"]]
     row = next(e for e in root.iter() if e.tag == "tr")
     assert len(row.children) == 1 and [c.text() for c in H.cells(row)] == ["5th>", " 1 ", "2", "", ".5"]
+
+
+def test_plain_tables_are_read_without_a_tree():
+    head = '<thead><tr class="over_header"><th colspan="3">Box</th></tr><tr><th scope="col">Starters</th><th>MP</th><th>PTS</th></tr></thead>'
+    rows = (
+        '<tr><th scope="row"><a href="/p/1">Ann &amp; Bo</a></th><td>31:05<td> 12 </td></tr>'
+        '<tr class="thead"><th>Reserves</th><th>MP</th><th>PTS</th></tr>'
+        '<tr><th><a href="/p/2">Cy</a></th><td colspan="2">Did Not Play</td></tr>'
+    )
+    start, foot = '<table id="t"><caption>c</caption>', "<tfoot><tr><th>Totals</th><td>240</td><td><strong>99</strong></td></tr></tfoot></table>"
+    plain = f"{start}{head}<tbody>{rows}</tbody>{foot}"
+    root = H.parse(f'{plain}<a href="/after">z</a>', plain_tables=True)
+    assert [e.tag for e in root.iter()] == ["#root", "table", "a"]
+    assert [a.attrs["href"] for a in H.links(root)] == ["/p/1", "/p/2", "/after"]
+    t = table(root, "t")
+    assert t.header == ["Starters", "MP", "PTS"] and t.footer == [["Totals", "240", "99"]]
+    assert t.body == [["Ann & Bo", "31:05", "12"], ["Cy", "Did Not Play", "Did Not Play"]]
+    # Whatever isn't plain is read from the tree, with the same result.
+    odd = ["<!-- </tbody> -->", "<tr><td>open", '<tr style="display:none"><td>x</td></tr>', '<tr id="r"><td rowspan="2">y</td></tr>', "<tr><td><table><tr><td>in</table></td></tr>"]
+    for page in [plain, *[f"{start}{head}<tbody>{more}{rows}</tbody>{foot}" for more in odd]]:
+        trees = [H.parse(page, plain_tables=p) for p in (False, True)]
+        tables, links = zip(*[([H.read_table(e) for e in H.tables(r)], [a.attrs["href"] for a in H.links(r)]) for r in trees])
+        assert tables[0] == tables[1] and links[0] == links[1]
