@@ -50,7 +50,7 @@ def _links_task(carry: tuple[str, ...]):
             out = {name: [] for name in schema.names}
             cols = [batch.column(c).to_pylist() for c in ("kind", "page_key", "html", *carry)]
             for kind, key, page, *extra in zip(*cols):
-                root = H.parse(page)
+                root = H.parse(page, plain_tables="filter" not in (page or "").lower())  # a scope is found by that class
                 scopes = H.link_scopes(root)
                 for pos, a in enumerate(H.links(root)):
                     ident = id(a)

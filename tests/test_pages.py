@@ -178,3 +178,22 @@ def test_numbers_are_plain_decimals(spark):
     texts = ["1,234", "+5", "-5", "+-5", "++5", ".5", "5.", "1e3", "NaN", "", "7:30", "-", "1.2.3", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr(f"{B.number_sql('text')} AS n").collect()
     assert [r.n for r in rows] == [1234, 5, -5, -5, None, 0.5, 5, None, None, None, None, None, None, None]
+
+
+def test_links_in_plain_tables_need_no_tree_and_keep_their_scopes(monkeypatch):
+    table = "<table><tbody><tr><th><a href=\"/in\">a</a></th><td>1</td></tr></tbody></table>"
+    pages = [f"<a href='/first'>f</a><div id='all_schedule'>{table}</div>", f"<div id='content'>{table.replace('<tr>', '<tr class=\"filter\">')}</div>"]
+    sizes, parse = [], C.H.parse
+
+    def measured(*args, **kwargs):
+        root = parse(*args, **kwargs)
+        sizes.append(len(root.doc))
+        return root
+
+    monkeypatch.setattr(C.H, "parse", measured)
+    batch = pa.RecordBatch.from_arrays([pa.array(["score", "index"]), pa.array(["a", "b"]), pa.array(pages)], names=["kind", "page_key", "html"])
+    rows = [r for found in C._links_task(())([batch]) for r in found.to_pylist()]
+    assert [(r["page_key"], r["pos"], r["href"], r["in_filter"], r["in_schedule"]) for r in rows] == [
+        ("a", 0, "/first", False, False), ("a", 1, "/in", False, True), ("b", 0, "/in", True, False)
+    ]
+    assert sizes[0] == 3 and sizes[1] > 3  # a link, a div and a table; the other page is searched for a class
