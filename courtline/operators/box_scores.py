@@ -3,10 +3,9 @@
 Each stored score page is parsed once, in a ``mapInArrow`` task, into one row
 holding its navigation links and its tables as arrays of cell texts.  From that
 row on, everything is Spark SQL: page-level checks use array functions on the
-row itself, player rows come from ``posexplode``, team totals and maxima are one
-grouped aggregate, and the two rows of a game come from one more aggregate per
-game that gathers its values into a small map, so the opponent's columns need
-no self-join.
+row itself, player rows come from ``posexplode``, and team totals and maxima are
+one grouped aggregate.  Both rows of a game are worked out from its page's row,
+so they need neither a shuffle nor a self-join.
 """
 
 from __future__ import annotations
@@ -129,8 +128,7 @@ def number_sql(text: str) -> str:
     """A cell as a number: thousands commas and a leading '+' removed, null
     unless what is left is a plain decimal."""
     t = f"replace({text}, ',', '')"
-    number = f"IF(startswith({t}, '+'), substring({t}, 2), {t})"
-    return f"CASE WHEN {t} RLIKE '^[+]?-?([0-9]+([.][0-9]*)?|[.][0-9]+)$' THEN CAST({number} AS DOUBLE) END"
+    return f"CASE WHEN {t} RLIKE '^[+]?-?([0-9]+([.][0-9]*)?|[.][0-9]+)$' THEN CAST(ltrim('+', {t}) AS DOUBLE) END"
 
 
 def box_tables(parsed: DataFrame) -> DataFrame:
@@ -332,49 +330,51 @@ def game_columns(schema: StatSchema) -> list[tuple[str, str, str, str]]:
     return cols
 
 
+def _column_sums(side: int, kind: str) -> str:
+    """SQL for one box table of a page: each column's stat, its value in the totals row and the highest player value."""
+    table = f"filter(tables, t -> t.table_id = concat('box-', try_element_at(teams, {side + 1}), '-game-{kind}'))"
+    numbers = f"transform(t.rows, cells -> transform(cells, text -> {number_sql('text')}))"
+    column = (
+        "struct(lower(h) AS stat, get(get(n, size(n) - 1), i) AS total, "
+        "array_max(transform(slice(n, 1, size(n) - 1), r -> get(r, i))) AS max)"
+    )
+    columns = f"filter(transform(t.header, (h, i) -> IF(i > 0, {column}, NULL)), c -> c IS NOT NULL)"
+    # The inner array of one element names the numbers, so that they are worked out once a table.
+    return f"flatten(flatten(transform({table}, t -> transform(array({numbers}), n -> {columns}))))"
+
+
 def pages_to_games(parsed: DataFrame, schema: StatSchema) -> DataFrame:
-    """Two rows per valid game in the team-game layout, from one aggregate per game."""
+    """Two rows per valid game in the team-game layout, each game worked out from its page's own row."""
     ok = with_reject_reason(parsed, schema).where("reason IS NULL")
-    tabs = box_tables(ok).selectExpr(
-        "game_id", "season", "date", "total0", "total1",
-        "try_element_at(teams, 1) AS team0", "try_element_at(teams, 2) AS team1",
-        "team", "kind", "n_rows", "header", "rows", "basic_header",
-        "array_position(teams, team) - 1 AS side",
+    tables = [(side, kind) for side in (0, 1) for kind in ("basic", "advanced")]
+    points = lambda side: f"try_cast(try_element_at(try_element_at(line.rows, {side + 1}), -1) AS INT) AS total{side}"
+    summed = ok.selectExpr(
+        "game_id", "season", "date", "try_element_at(teams, 1) AS team0", "try_element_at(teams, 2) AS team1", points(0), points(1),
+        f"inline(array(struct({', '.join(f'{_column_sums(side, kind)} AS {kind}{side}' for side, kind in tables)})))",
     )
     stats = "array(" + ", ".join(lit_str(x) for x in schema.stats) + ")" if schema.stats else "CAST(array() AS ARRAY<STRING>)"
-    # A game has one pair of teams. They are keys, since Spark sorts the rows for an aggregate that yields texts.
-    heads = "season, date, total0, total1"
-    carry = ", ".join(f"max({h}) AS {h}" for h in heads.split(", "))
-    # Stage 1: one row per game, side and stat (partial before the shuffle).
-    per_stat = sql(
-        tabs,
-        f"SELECT game_id, team0, team1, side, stat, {carry}, "
-        "max(CASE WHEN pref AND row_idx = n_rows - 1 THEN value END) AS tp, "
-        "max(CASE WHEN pref AND row_idx < n_rows - 1 THEN value END) AS mp, "
-        "max(CASE WHEN kind = 'advanced' AND row_idx = n_rows - 1 THEN value END) AS ta, "
-        "max(CASE WHEN kind = 'advanced' AND row_idx < n_rows - 1 THEN value END) AS ma "
-        "FROM (SELECT *, (kind = 'basic' OR NOT array_contains(basic_header, stat)) AS pref FROM ("
-        f"SELECT game_id, team0, team1, kind, side, n_rows, row_idx, basic_header, {heads}, "
-        "lower(try_element_at(header, col_idx + 1)) AS stat, "
-        f"{number_sql('text')} AS value FROM {{df}} "
-        "LATERAL VIEW posexplode(rows) r AS row_idx, cells "
-        "LATERAL VIEW posexplode(cells) c AS col_idx, text WHERE col_idx >= 1)) "
-        f"WHERE array_contains({stats}, stat) GROUP BY game_id, team0, team1, side, stat",
-    )
-    # Stage 2: one row per game holding a small map of (side|stat) -> values.
-    per_game = sql(
-        per_stat,
-        f"SELECT game_id, team0, team1, {carry}, map_from_entries(collect_list(struct(concat(CAST(side AS STRING), '|', stat), "
-        "named_struct('tp', tp, 'mp', mp, 'ta', ta, 'ma', ma)))) AS m FROM {df} GROUP BY game_id, team0, team1",
+
+    def per_stat(side: int, kind: str) -> str:
+        best = lambda part: f"array_max(transform(c, x -> x.{part}))"
+        found = f"filter({kind}{side}, x -> x.stat = s)"
+        return (
+            f"transform({stats}, s -> element_at(transform(array({found}), "
+            f"c -> struct(size(c) > 0 AS held, {best('total')} AS total, {best('max')} AS max)), 1)) AS {kind}{side}"
+        )
+
+    per_game = summed.selectExpr(
+        "game_id", "season", "date", "team0", "team1", "total0", "total1",
+        f"inline(array(struct({', '.join(per_stat(side, kind) for side, kind in tables)})))",
     )
     cols = game_columns(schema)
+    position = {stat: i for i, stat in enumerate(schema.stats)}
 
     def value(side: int, stat: str, part: str, table: str) -> str:
-        field = ("t" if part == "total" else "m") + ("p" if table == "pref" else "a")
-        return f"try_element_at(m, {lit_str(f'{side}|{stat}')}).{field}"
+        basic, advanced = (f"{kind}{side}[{position[stat]}]" for kind in ("basic", "advanced"))
+        return f"{advanced}.{part}" if table == "advanced" else f"IF({basic}.held, {basic}.{part}, {advanced}.{part})"
 
     def side_struct(me: int, other: int) -> str:
-        fields = [f"'game_id', game_id"]
+        fields = ["'game_id', game_id"]
         fields += [f"{lit_str(name)}, {value(me, stat, part, table)}" for name, stat, part, table in cols]
         fields += [f"'team', team{me}", f"'total', total{me}", f"'home', {me}", f"'index_opp', {other}"]
         fields += [f"{lit_str(name + '_opp')}, {value(other, stat, part, table)}" for name, stat, part, table in cols]

@@ -172,6 +172,21 @@ def test_a_page_is_worked_out_once_and_its_cells_are_not_sorted(spark):
     rejects = plan(B.with_reject_reason(parsed, schema).where("reason IS NOT NULL").select("page_key", "reason"))
     assert "Filter" not in rejects.split("Generate", 1)[1]  # nothing below it works the tables out again
     assert "SortAggregate" not in plan(B.pages_to_games(parsed, schema))
+    assert "Exchange" not in plan(B.pages_to_games(parsed, schema))
+
+
+def test_a_stat_with_two_columns_takes_the_greater_values(spark):
+    table = lambda team, kind, header, *rows: (f"box-{team}-game-{kind}", ["Starters", *header], [list(r) for r in rows[:-1]], [list(rows[-1])])
+    tables = [("line_score", [], [["A", "9"], ["B", "9"]], [])]
+    for team in "AB":
+        tables.append(table(team, "basic", ["FG", "fg"], ("p", "1", "4"), ("q", "3"), ("r",), ("Totals", "8", "7")))
+        tables.append(table(team, "advanced", ["FG", "TS%"], ("p", "5", "x"), ("Totals", "6", ".5")))
+    page = ("201601050B.html", 1, ["/a", "/2016_games.html"], tables)
+    parsed = B.score_pages(spark.createDataFrame([page], B.PARSED_DDL))
+    games = B.pages_to_games(parsed, B.stat_schema(parsed)).collect()
+    assert [(g.team, g.fg, g.fg_max, g.fg_adv, g.fg_max_adv, g.ts_pct, g.ts_pct_max, g.won) for g in games] == [
+        (team, 8, 4, 6, 5, 0.5, None, False) for team in "AB"
+    ]
 
 
 def test_numbers_are_plain_decimals(spark):
