@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import html as H
 from courtline.functions.columns import sql
-from courtline.functions.workers import ship_by_value
+from courtline.functions.workers import dealt_evenly, few_at_once, ship_by_value
 
 ship_by_value(__name__)
 
@@ -26,7 +26,7 @@ def _row_links(row: H.Element, listed: set[int]) -> list[dict]:
 
 
 def _schedule_task(batches):
-    for batch in batches:
+    for batch in few_at_once(batches):
         out = []
         for key, page in zip(*(c.to_pylist() for c in batch.columns)):
             root = H.parse(page)
@@ -35,6 +35,7 @@ def _schedule_task(batches):
             parts = [] if table is None else [p for p in table.children if isinstance(p, H.Element) and p.tag == "tbody"]
             rows = [r for p in parts for r in p.children if isinstance(r, H.Element) and r.tag == "tr" and "thead" not in r.classes]
             out += [{"found_on": key, "pos": i, "links": _row_links(r, listed)} for i, r in enumerate(rows)]
+            H.release(root)
         yield pa.RecordBatch.from_pylist(out, schema=ROW_SCHEMA)
 
 
@@ -43,7 +44,7 @@ def scheduled_games(pages: DataFrame) -> DataFrame:
 
     A game listed more than once is taken from the first row, by the schedule page's key, then position.
     """
-    rows = pages.where("kind = 'schedule'").select("page_key", "html").mapInArrow(_schedule_task, ROW_DDL)
+    rows = dealt_evenly(pages.where("kind = 'schedule'").select("page_key", "html")).mapInArrow(_schedule_task, ROW_DDL)
     games = sql(
         rows,
         "SELECT found_on, pos, "

@@ -3,6 +3,8 @@
 import datetime
 import os
 
+from pyspark.sql import functions as F
+
 from courtline.operators import box_scores as B
 from courtline.operators import pages as PG
 from courtline.operators import schedule as SC
@@ -117,6 +119,27 @@ def test_schedule_check_gives_all_statuses(spark):
     }
 
 
+def test_schedule_pages_that_compress_well_are_read_in_many_tasks(spark):
+    html = f"<div id=all_schedule><table id=schedule>{schedule_row('KEY.html', 'AAA', 90, 'BBB', 100)}</table></div>"
+    pages = spark.range(400).select(
+        F.lit("schedule").alias("kind"), F.concat(F.lit("s"), "id").alias("page_key"), F.replace(F.lit(html), F.lit("KEY"), F.col("id").cast("string")).alias("html")
+    ).coalesce(1)
+    games = SC.scheduled_games(pages)
+    assert games.count() == 400
+    exchanges = games._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[1]
+    assert "REPARTITION_BY_NUM" in exchanges
+
+
+def test_export_works_out_the_games_once_and_orders_them(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    export = box_score_jobs.games_csv_export(spark, data_dir)
+    folder = export.inputFiles()[0].split("/games_csv/")[0]
+    games = spark.read.parquet(f"{folder}/games").orderBy("date", "game_id", "home").collect()
+    lines = sorted(export.collect(), key=lambda r: int(r.row))
+    assert [(int(r.row), r.date, r.team, int(r.total)) for r in lines] == [(i, str(g.date), g.team, g.total) for i, g in enumerate(games)]
+    assert games
+
+
 def test_pages_are_parsed_once_for_all_jobs(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     parsed = box_score_jobs.parsed_score_pages(spark, data_dir)
