@@ -108,10 +108,13 @@ def games_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from courtline.operators.prepare import global_index
 
-    games = pages_to_games(spark, data_dir)
+    folder = run_folder(spark, "games_csv_export")
+    # Ordering reads its input twice: once to find the ranges, once to move the rows.
+    pages_to_games(spark, data_dir).write.parquet(os.path.join(folder, "games"))
+    games = spark.read.parquet(os.path.join(folder, "games"))
     numbered, _ = global_index(games, ("date", "game_id", "home"), "row")
     cols = ["row"] + [c for c in games.columns if c != "game_id"]
-    path = os.path.join(run_folder(spark, "games_csv_export"), "games_csv")
+    path = os.path.join(folder, "games_csv")
     numbered.orderBy("row").selectExpr(*[f"`{c}`" for c in cols]).write.option("header", True).csv(path)
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
